@@ -3,8 +3,8 @@
 Spark divides decimals at a bounded scale and rounds there; rounding that quotient a
 second time (for example to 4 places) can differ from rounding the exact ratio once.
 These helpers compute the quotient with integer arithmetic in DECIMAL(38,0), so the
-only rounding is the requested one. Overflow of DECIMAL(38,0) raises in ANSI mode
-instead of wrapping silently.
+only rounding is the requested one. Overflow of DECIMAL(38,0) raises in ANSI mode; the
+integral division's BIGINT result is guarded so it can never wrap.
 """
 
 from __future__ import annotations
@@ -26,27 +26,24 @@ def _units(c, input_scale: int) -> Column:
     return (_col(c) * F.lit(10**input_scale)).cast(WIDE)
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    """Exact floor(a / b) for DECIMAL(38,0) ``a >= 0`` and ``b > 0``.
-
-    The decimal quotient is rounded at 6 places, so its floor can be off by one near
-    an integer; the remainder test corrects that exactly.
-    """
-    q = F.floor(a / b).cast(WIDE)
-    r = a - q * b
-    return F.when(r < 0, q - 1).when(r >= b, q + 1).otherwise(q)
+# Integral division of decimals returns BIGINT; larger quotients would not fit, so such
+# ratios give NULL (far beyond any money ratio the reports produce).
+MAX_QUOTIENT = 1e18
 
 
 def round_ratio(numerator, denominator, scale: int, input_scale: int = 2) -> Column:
     """``numerator / denominator`` rounded half up (away from zero) to ``scale`` places.
 
     Both inputs are decimals or integers with at most ``input_scale`` fractional digits.
-    The result is DECIMAL(38, scale); NULL when the denominator is NULL or zero.
+    With ``n`` and ``d`` the scaled integers, the rounded quotient is
+    ``(2|n| + |d|) div (2|d|)``, an exact integral division, signed afterwards. The
+    result is DECIMAL(38, scale); NULL when the denominator is NULL or zero.
     """
     n = _units(numerator, input_scale) * F.lit(10**scale).cast(WIDE)
     d = _units(denominator, input_scale)
-    an, ad = F.abs(n), F.abs(d)
-    q = _floor_div(an * 2 + ad, ad * 2)
+    top, bottom = F.abs(n) * 2 + F.abs(d), F.abs(d) * 2
+    fits = F.abs(n.cast("double")) < F.abs(d.cast("double")) * F.lit(MAX_QUOTIENT)
+    q = F.when(fits, F.call_function("div", top, bottom)).cast(WIDE)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     step = F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({scale + 1},{scale})")
     value = (signed * step).cast(f"decimal(38,{scale})")

@@ -16,7 +16,8 @@ MAX_MONEY = "99999999.99"
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 # Sale time as landed: 4-digit year, then 1 or 2 digits for every other part.
-ORDER_DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+ORDER_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+ORDER_DATE_PATTERN = "yyyy-M-d H:m:s"
 
 # Gender spellings the warehouse recognises (after trimming spaces and lower-casing).
 GENDER_LABELS = {"male": "Male", "female": "Female"}
@@ -79,20 +80,14 @@ def parse_order_date(c) -> Column:
     The space-trimmed text must read ``year-month-day hour:minute:second`` with a 4-digit
     year and 1 or 2 digits for each other part, and name a real calendar date and time.
     ``' 2019-3-5 8:07:00 '`` parses; February 30, month 13, hour 24, second 60, the ISO
-    ``T`` form and ``dd/MM/yyyy`` give NULL. The fields are assembled directly into a
-    zone-less timestamp, so no session time zone can shift the wall clock.
+    ``T`` form and ``dd/MM/yyyy`` give NULL. Spark's strict datetime parser validates the
+    calendar; the value is then read as a zone-less timestamp, so no session time zone
+    can shift the wall clock.
     """
     text = trim_spaces(c)
-    ok = text.rlike(ORDER_DATE_TEXT)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ORDER_DATE_TEXT, i).try_cast("int")
-
-    second = part(6)
-    return F.when(
-        ok & (second < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), second),
-    )
+    pattern = F.lit(ORDER_DATE_PATTERN)
+    valid = text.rlike(ORDER_DATE_TEXT) & F.try_to_timestamp(text, pattern).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, pattern))
 
 
 def name_too_long(c, limit: int = 255) -> Column:

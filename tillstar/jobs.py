@@ -24,10 +24,6 @@ from tillstar.operators.enrichment import (
     with_placeholders,
 )
 from tillstar.operators.facts import build_sales_fact as _narrow_fact
-from tillstar.operators.facts import priced_sales
-from tillstar.operators.quality import check_column_rules as _rules
-from tillstar.operators.quality import check_foreign_keys as _fks
-from tillstar.operators.quality import check_primary_keys as _pks
 from tillstar.plans import batch_load
 from tillstar.plans.enrichment_batch import sales_enrichment_batch as _enrichment_batch
 from tillstar.plans.script import run_script
@@ -113,36 +109,34 @@ def build_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _built(spark, feeds_dir).customers
 
 
+def _staged_star(spark: SparkSession, feeds_dir: str) -> tuple[Warehouse, batch_load.Built]:
+    """The loaded warehouse and its tables as built from its stored staging tables."""
+    wh = loaded_star(spark, feeds_dir)
+    built = batch_load.build_all(
+        wh.table("staging_customers"), wh.table("staging_products"), wh.table("transaction_lines")
+    )
+    return wh, built
+
+
 def build_sales_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The narrow fact as the original script builds it, without quarantine."""
-    apply_recommended_conf(spark)
-    feeds = read_feeds(spark, feeds_dir)
-    b = _built(spark, feeds_dir)
-    return _narrow_fact(stage_transaction_lines(feeds.transactions), b.customers, b.products)
+    wh, b = _staged_star(spark, feeds_dir)
+    return _narrow_fact(wh.table("transaction_lines"), b.customers, b.products)
 
 
 def check_primary_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Null or repeated keys of the five keyed tables as built."""
-    b = _built(spark, feeds_dir)
-    return _pks(b.stores, b.suppliers, b.products, b.customers, b.transactions)
+    """Null or repeated keys of the five keyed tables as built (written by the load)."""
+    return loaded_star(spark, feeds_dir).table("check_primary_keys")
 
 
 def check_foreign_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Dangling references of the five relationships, before quarantine."""
-    feeds = read_feeds(spark, feeds_dir)
-    b = _built(spark, feeds_dir)
-    fact = _narrow_fact(stage_transaction_lines(feeds.transactions), b.customers, b.products)
-    return _fks(b.products, b.stores, b.suppliers, b.customers, fact)
+    """Dangling references of the five relationships, before quarantine (written by the load)."""
+    return loaded_star(spark, feeds_dir).table("check_foreign_keys")
 
 
 def check_column_rules(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Rows breaking the column rules, before quarantine."""
-    feeds = read_feeds(spark, feeds_dir)
-    b = _built(spark, feeds_dir)
-    priced = priced_sales(stage_transaction_lines(feeds.transactions), b.customers, b.products).select(
-        "order_id", "order_date", "customer_id", "product_id", "store_id", "quantity", "amount"
-    )
-    return _rules(b.stores, b.suppliers, b.products, b.customers, b.transactions, priced)
+    """Rows breaking the column rules, before quarantine (written by the load)."""
+    return loaded_star(spark, feeds_dir).table("check_column_rules")
 
 
 # -- the batch load ----------------------------------------------------------------------

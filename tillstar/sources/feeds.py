@@ -76,9 +76,12 @@ def parse_transaction_lines(transaction_feed: DataFrame) -> DataFrame:
 def stage_transaction_lines(transaction_feed: DataFrame) -> DataFrame:
     """One parsed row per landed line: each (feed_file, line_no) once.
 
-    Lines that landed twice are identical in every column, so keeping any copy is exact.
+    Lines that landed twice are identical in every column, so removing exact copies
+    gives one row per line. ``distinct`` groups on the columns themselves and runs as a
+    hash aggregate; keeping the first row per key would need a slower sort aggregate
+    for the text columns.
     """
-    return parse_transaction_lines(transaction_feed.dropDuplicates(LINE_KEY))
+    return parse_transaction_lines(transaction_feed.distinct())
 
 
 def staged_rows(transaction_lines: DataFrame) -> DataFrame:
