@@ -184,15 +184,15 @@ def quarterly_totals(fact_rows: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-    """Decide, enrich and write one micro-batch of landed lines under partition ``label``.
+REJECT_COLUMNS = [
+    *LINE_KEY, "order_id", "product_id", "received_at", "reason", "order_date", "quantity", "customer_id"
+]
 
-    The decisions read the fact and rejects of other batches, so they are materialized
-    with ``checkpoint()`` (in the session's shared checkpoint folder) before the batch's
-    own partitions are written.
-    """
-    apply_recommended_conf(warehouse.spark)
-    fresh = batch.dropDuplicates(LINE_KEY).join(decided_lines(warehouse, label), LINE_KEY, "left_anti")
+
+def decide_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> DataFrame:
+    """Every new line of the batch with its decision: enriched columns and a NULL
+    ``reason`` when stored, the reason otherwise. Lineage-cut and materialized once."""
+    fresh = batch.distinct().join(decided_lines(warehouse, label), LINE_KEY, "left_anti")
     lines = parse_transaction_lines(fresh)
     products = warehouse.table("products")
     stored, rejects = decide(lines, products, stored_order_ids(warehouse, label))
@@ -204,21 +204,35 @@ def process_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
         warehouse.table("customers"),
     )
     lineage = stored.select("order_id", *LINE_KEY, "received_at")
-    label_col = F.lit(label).alias("batch")
-    fact = (
-        fact.join(lineage, "order_id").select(*WIDE_SALES_COLUMNS, *LINE_KEY, "received_at", label_col).checkpoint()
+    fact = fact.join(lineage, "order_id").withColumn("reason", F.lit(None).cast("string"))
+    decided = fact.unionByName(rejects.select(*REJECT_COLUMNS), allowMissingColumns=True).withColumn(
+        "batch", F.lit(label)
     )
-    rejects = rejects.select(
-        *LINE_KEY, "order_id", "product_id", "received_at", "reason", "order_date", "quantity", "customer_id", label_col
-    ).checkpoint()
+    # The decisions read the fact and rejects of other batches, and this batch's rows
+    # are about to be written there: cut the lineage with a reliable checkpoint (in the
+    # shared checkpoint folder), computing the plan once thanks to the cache.
+    cached = decided.persist()
+    materialized = cached.checkpoint()
+    cached.unpersist()
+    return materialized
+
+
+def process_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
+    """Decide, enrich and write one micro-batch of landed lines under partition ``label``."""
+    apply_recommended_conf(warehouse.spark)
+    decided = decide_batch(warehouse, batch, label)
+    fact = decided.where(F.col("reason").isNull()).select(*WIDE_SALES_COLUMNS, *LINE_KEY, "received_at", "batch")
+    rejects = decided.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, "batch")
     _write_partition(warehouse, FACT, fact)
     _write_partition(warehouse, REJECTS, rejects)
-    joined, skipped = fact.count(), rejects.count()
-    counters = warehouse.spark.createDataFrame(
-        [(joined + skipped, joined, skipped, label)], "total bigint, joined bigint, skipped bigint, batch string"
+    counters = decided.select(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("reason").isNull()).alias("joined"),
+        F.count_if(F.col("reason").isNotNull()).alias("skipped"),
+        F.lit(label).alias("batch"),
     )
     _write_partition(warehouse, COUNTERS, counters)
-    _write_partition(warehouse, QUARTERLY_DELTAS, quarterly_totals(fact).select("*", label_col))
+    _write_partition(warehouse, QUARTERLY_DELTAS, quarterly_totals(fact).withColumn("batch", F.lit(label)))
 
 
 def start_sales_stream(
