@@ -68,6 +68,35 @@ def loaded_star(spark: SparkSession, feeds_dir: str) -> Warehouse:
     return _fresh_load(spark, feeds_dir, "star")
 
 
+# Tables a job that continues after the batch load needs from it.
+LOADED_TABLES = (
+    "staging_customers",
+    "staging_products",
+    "staging_transactions",
+    "transaction_lines",
+    "quarantine",
+    "stores",
+    "suppliers",
+    "products",
+    "customers",
+    "sales",
+)
+
+
+def copy_of_star(spark: SparkSession, feeds_dir: str, purpose: str) -> Warehouse:
+    """A new warehouse holding a copy of the loaded star's tables.
+
+    Jobs that change the warehouse after the load (replacing or emptying the fact) work
+    on such a copy, so the shared star stays as loaded. Copying stored Parquet is far
+    cheaper than repeating the parse, checks and quarantine.
+    """
+    source = loaded_star(spark, feeds_dir)
+    wh = Warehouse.reset(spark, warehouse_root(spark), database_name(purpose, feeds_dir))
+    for table in LOADED_TABLES:
+        wh.write(table, source.table(table))
+    return wh
+
+
 def enriched_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """A warehouse whose sales table was replaced by the enrichment batch (shared per process)."""
     db = database_name("enriched", feeds_dir)
@@ -75,7 +104,9 @@ def enriched_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     if _LOADED.get(db) == feeds_dir and wh.exists():
         apply_recommended_conf(spark)
         return wh
-    return _enrichment_batch(_fresh_load(spark, feeds_dir, "enriched"))
+    wh = _enrichment_batch(copy_of_star(spark, feeds_dir, "enriched"))
+    _LOADED[db] = feeds_dir
+    return wh
 
 
 # -- dimensions and checks straight from the feeds ----------------------------------------
@@ -179,7 +210,7 @@ def warehouse_reset(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def sales_table_reset(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Replace a loaded warehouse's sales with an empty wide fact; list its columns."""
-    wh = _fresh_load(spark, feeds_dir, "salesreset")
+    wh = copy_of_star(spark, feeds_dir, "salesreset")
     sales = wh.reset_sales()
     listing = wh.schema_listing(["sales"]).where(F.col("table_name") == "sales")
     return listing.select("position", "column_name", "data_type", F.lit(sales.count()).cast("bigint").alias("row_count"))
@@ -281,7 +312,7 @@ def enrichment_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def sales_enrichment_batch(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Run the load and the enrichment batch; return the wide sales table it leaves."""
-    return _enrichment_batch(_fresh_load(spark, feeds_dir, "enrichbatch")).table("sales")
+    return _enrichment_batch(copy_of_star(spark, feeds_dir, "enrichbatch")).table("sales")
 
 
 def top_products_by_day_type_enriched(spark: SparkSession, feeds_dir: str) -> DataFrame:
