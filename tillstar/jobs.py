@@ -92,8 +92,7 @@ def copy_of_star(spark: SparkSession, feeds_dir: str, purpose: str) -> Warehouse
     """
     source = loaded_star(spark, feeds_dir)
     wh = Warehouse.reset(spark, warehouse_root(spark), database_name(purpose, feeds_dir))
-    for table in LOADED_TABLES:
-        wh.write(table, source.table(table))
+    wh.write_all({table: source.table(table) for table in LOADED_TABLES})
     return wh
 
 

@@ -109,31 +109,38 @@ def write_staging(warehouse: Warehouse, feeds: Feeds) -> None:
     ``transaction_lines`` keeps one parsed row per landed line with its file, line
     number and arrival time; ``staging_transactions`` is its five declared columns.
     """
-    warehouse.write("staging_customers", stage_customers(feeds.customers))
-    warehouse.write("staging_products", stage_products(feeds.products))
-    lines = warehouse.write("transaction_lines", stage_transaction_lines(feeds.transactions))
+    warehouse.write_all(
+        {
+            "staging_customers": stage_customers(feeds.customers),
+            "staging_products": stage_products(feeds.products),
+            "transaction_lines": stage_transaction_lines(feeds.transactions),
+        }
+    )
+    lines = warehouse.table("transaction_lines")
     warehouse.write("staging_transactions", lines.select(*STAGED_TRANSACTION_COLUMNS))
 
 
-def write_checks(warehouse: Warehouse, built: Built) -> None:
-    """Write the three check reports over the tables as built."""
+def check_tables(warehouse: Warehouse, built: Built) -> dict[str, DataFrame]:
+    """The three check reports over the tables as built."""
     staging_lines = warehouse.table("transaction_lines")
     narrow = build_sales_fact(staging_lines, built.customers, built.products)
     priced = priced_sales(staging_lines, built.customers, built.products).select(
         *[c for c in narrow.columns if c != "total_sale"], "amount"
     )
-    warehouse.write(
-        "check_primary_keys",
-        check_primary_keys(built.stores, built.suppliers, built.products, built.customers, built.transactions),
-    )
-    warehouse.write(
-        "check_foreign_keys",
-        check_foreign_keys(built.products, built.stores, built.suppliers, built.customers, narrow),
-    )
-    warehouse.write(
-        "check_column_rules",
-        check_column_rules(built.stores, built.suppliers, built.products, built.customers, built.transactions, priced),
-    )
+    return {
+        "check_primary_keys": check_primary_keys(
+            built.stores, built.suppliers, built.products, built.customers, built.transactions
+        ),
+        "check_foreign_keys": check_foreign_keys(built.products, built.stores, built.suppliers, built.customers, narrow),
+        "check_column_rules": check_column_rules(
+            built.stores, built.suppliers, built.products, built.customers, built.transactions, priced
+        ),
+    }
+
+
+def write_checks(warehouse: Warehouse, built: Built) -> None:
+    """Write the three check reports over the tables as built."""
+    warehouse.write_all(check_tables(warehouse, built))
 
 
 def warehouse_batch_load(
@@ -161,12 +168,14 @@ def warehouse_batch_load(
         warehouse.table("staging_products"),
         warehouse.table("transaction_lines"),
     )
-    if with_checks:
-        write_checks(warehouse, built)
     plan = plan_load(built)
-    warehouse.write("quarantine", plan.quarantine)
+    # Checks, quarantine and kept dimensions all read only the staging tables, so they
+    # are written as concurrent jobs.
+    independent = check_tables(warehouse, built) if with_checks else {}
+    independent["quarantine"] = plan.quarantine
     for name in ("stores", "suppliers", "products", "customers"):
-        warehouse.write(name, getattr(plan, name))
+        independent[name] = getattr(plan, name)
+    warehouse.write_all(independent)
     # The fact is planned again over the stored dimensions, so its joins start from
     # small written tables instead of re-running the screening of every dimension.
     kept = warehouse.table("customers"), warehouse.table("products")

@@ -34,9 +34,13 @@ def sales_enrichment_batch(warehouse: Warehouse) -> Warehouse:
         warehouse.table("stores"),
         warehouse.table("customers"),
     ).select(*WIDE_SALES_COLUMNS)
-    warehouse.write("sales_rejects", unmatched_transactions(lines, products))
-    warehouse.write("sales_failures", failing_lines(classified))
-    warehouse.write("enrichment_counters", enrichment_summary(lines, products))
+    warehouse.write_all(
+        {
+            "sales_rejects": unmatched_transactions(lines, products),
+            "sales_failures": failing_lines(classified),
+            "enrichment_counters": enrichment_summary(lines, products),
+        }
+    )
     warehouse.reset_sales()
     warehouse.append("sales", enriched)
     return warehouse

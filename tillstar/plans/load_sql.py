@@ -183,3 +183,57 @@ UNION ALL SELECT 'quarantined', (SELECT coalesce(sum(n_rows), 0) FROM quarantine
 UNION ALL SELECT 'loaded', (SELECT count(*) FROM sales)
 """
 )
+
+_NARROW_CTE = """
+, narrow AS (
+    SELECT l.order_id, l.order_date, l.customer_id, l.product_id, p.store_id, l.quantity,
+        l.quantity * p.product_price AS amount,
+        CAST(coalesce(l.quantity * p.product_price, 0) AS DECIMAL(10,2)) AS total_sale
+    FROM parsed l LEFT JOIN built_products p ON l.product_id = p.product_id
+    WHERE l.customer_id IN (SELECT customer_id FROM built_customers)
+)
+"""
+
+# Dangling references of the five relationships over the tables as built.
+CHECK_FOREIGN_KEYS_SQL = (
+    WAREHOUSE_LOAD_CTES
+    + _NARROW_CTE
+    + """
+, bp AS (SELECT DISTINCT * FROM built_products),
+ns AS (SELECT DISTINCT order_id, order_date, customer_id, product_id, store_id, quantity, total_sale FROM narrow)
+SELECT 'products.supplier_id' AS relationship, CAST(supplier_id AS BIGINT) AS ref_value, count(*) AS n_rows
+    FROM bp WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM built_suppliers) GROUP BY 2
+UNION ALL SELECT 'products.store_id', CAST(store_id AS BIGINT), count(*)
+    FROM bp WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM built_stores) GROUP BY 2
+UNION ALL SELECT 'sales.customer_id', CAST(customer_id AS BIGINT), count(*)
+    FROM ns WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM built_customers) GROUP BY 2
+UNION ALL SELECT 'sales.product_id', CAST(product_id AS BIGINT), count(*)
+    FROM ns WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM built_products) GROUP BY 2
+UNION ALL SELECT 'sales.store_id', CAST(store_id AS BIGINT), count(*)
+    FROM ns WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM built_stores) GROUP BY 2
+"""
+)
+
+# Rows breaking the column rules over the tables as built.
+CHECK_COLUMN_RULES_SQL = (
+    WAREHOUSE_LOAD_CTES
+    + _NARROW_CTE
+    + """
+, bs AS (SELECT DISTINCT * FROM built_stores), bsu AS (SELECT DISTINCT * FROM built_suppliers),
+bp AS (SELECT DISTINCT * FROM built_products), bc AS (SELECT DISTINCT * FROM built_customers),
+np AS (SELECT DISTINCT order_id, order_date, customer_id, product_id, store_id, quantity, amount FROM narrow)
+SELECT 'stores' AS table_name, 'null_name' AS rule, CAST(store_id AS BIGINT) AS key_value, count(*) AS n_rows
+    FROM bs WHERE store_name IS NULL GROUP BY 3
+UNION ALL SELECT 'stores', 'long_name', store_id, count(*) FROM bs WHERE length(store_name) > 255 GROUP BY 3
+UNION ALL SELECT 'suppliers', 'null_name', supplier_id, count(*) FROM bsu WHERE supplier_name IS NULL GROUP BY 3
+UNION ALL SELECT 'suppliers', 'long_name', supplier_id, count(*) FROM bsu WHERE length(supplier_name) > 255 GROUP BY 3
+UNION ALL SELECT 'products', 'null_name', product_id, count(*) FROM bp WHERE product_name IS NULL GROUP BY 3
+UNION ALL SELECT 'products', 'long_name', product_id, count(*) FROM bp WHERE length(product_name) > 255 GROUP BY 3
+UNION ALL SELECT 'products', 'bad_price', product_id, count(*) FROM bp WHERE product_price IS NULL GROUP BY 3
+UNION ALL SELECT 'customers', 'null_name', customer_id, count(*) FROM bc WHERE customer_name IS NULL GROUP BY 3
+UNION ALL SELECT 'customers', 'long_name', customer_id, count(*) FROM bc WHERE length(customer_name) > 255 GROUP BY 3
+UNION ALL SELECT 'transactions', 'null_order_date', order_id, count(*) FROM staged WHERE order_date IS NULL GROUP BY 3
+UNION ALL SELECT 'transactions', 'null_quantity', order_id, count(*) FROM staged WHERE quantity IS NULL GROUP BY 3
+UNION ALL SELECT 'transactions', 'total_overflow', order_id, count(*) FROM np WHERE abs(amount) > 99999999.99 GROUP BY 3
+"""
+)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,22 @@ class Warehouse:
         writer.saveAsTable(self.name(table))
         return self.table(table)
 
+    def write_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> None:
+        """Write independent tables as concurrent Spark jobs.
+
+        Each table is its own job; submitting them from several driver threads lets the
+        scheduler run their stages side by side, so small stages do not leave executors
+        idle. The first failure is raised once all submitted writes have finished.
+        """
+        if len(tables) <= 1 or parallel <= 1:
+            for name, df in tables.items():
+                self.write(name, df)
+            return
+        with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
+            futures = [pool.submit(self.write, name, df) for name, df in tables.items()]
+        for future in futures:
+            future.result()
+
     def create(self, table: str, df: DataFrame) -> DataFrame:
         """Create a new table; fails when it already exists."""
         df.write.mode("errorifexists").format("parquet").saveAsTable(self.name(table))
