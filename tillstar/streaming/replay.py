@@ -22,10 +22,12 @@ from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.sales_stream import (
     FACT,
     MOVED,
+    ORDER_INDEX,
     _write_partition,
     decide,
     QUARTERLY_DELTAS,
     open_rejects,
+    order_bucket,
     prepare_tables,
     quarterly_totals,
 )
@@ -50,6 +52,9 @@ def replay_unmatched(warehouse: Warehouse, label: str | None = None) -> DataFram
     rows = fact.join(lineage, "order_id").select(*WIDE_SALES_COLUMNS, *LINE_KEY, "received_at", F.lit(label).alias("batch"))
     moved = rows.checkpoint()
     _write_partition(warehouse, FACT, moved)
+    _write_partition(
+        warehouse, ORDER_INDEX, moved.select("order_id", order_bucket("order_id").alias("order_bucket"), "batch")
+    )
     _write_partition(warehouse, MOVED, moved.select(*LINE_KEY, "batch"))
     _write_partition(warehouse, QUARTERLY_DELTAS, quarterly_totals(moved).select("*", F.lit(label).alias("batch")))
     return warehouse.table(FACT).select(*WIDE_SALES_COLUMNS)

@@ -20,8 +20,10 @@ its lookups skip its own earlier output, so the tables end the same however the
 are grouped into batches. Lines are accepted however old their order date is; there
 is no watermark and nothing is dropped for lateness.
 
-The order-id lookup reads only the ``order_id`` column of the stored fact, pruned to the
-other batches' partitions and semi-joined with the batch's candidate ids.
+Lookups never scan the fact. Two small index tables record what earlier batches
+decided: stored order ids partitioned by (order-id range bucket, batch) and decided lines
+partitioned by (hash bucket of the landing file, batch). A batch reads only the buckets
+its own lines fall into, so the lookup grows with the batch, not with the fact.
 """
 
 from __future__ import annotations
@@ -50,6 +52,17 @@ REJECTS = "stream_rejects"
 COUNTERS = "stream_counters"
 QUARTERLY_DELTAS = "stream_quarterly_deltas"
 MOVED = "stream_replayed_lines"
+ORDER_INDEX = "stream_order_index"
+LINE_INDEX = "stream_line_index"
+
+# Width of an order-id range bucket of the order index. Order ids grow over time, so a
+# batch's ids fall into few buckets; any other order is still correct, only less pruned.
+ORDER_BUCKET_WIDTH = 1_000_000
+# Hash buckets of landing files in the line index.
+LINE_BUCKETS = 64
+# Largest number of order-id buckets listed as literal partition filters; beyond it the
+# lookup falls back to a semi-join.
+PRUNE_LIST_LIMIT = 10_000
 
 ARRIVAL_ORDER = ["received_at", "feed_file", "line_no"]
 
@@ -93,6 +106,17 @@ QUARTERLY_SCHEMA = T.StructType(
     ]
 )
 MOVED_SCHEMA = T.StructType([T.StructField("feed_file", T.StringType()), T.StructField("line_no", T.IntegerType()), BATCH])
+ORDER_INDEX_SCHEMA = T.StructType(
+    [T.StructField("order_id", T.LongType()), T.StructField("order_bucket", T.LongType()), BATCH]
+)
+LINE_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("feed_file", T.StringType()),
+        T.StructField("line_bucket", T.IntegerType()),
+        BATCH,
+    ]
+)
 
 _TABLES = {
     FACT: FACT_SCHEMA,
@@ -100,8 +124,12 @@ _TABLES = {
     COUNTERS: COUNTER_SCHEMA,
     QUARTERLY_DELTAS: QUARTERLY_SCHEMA,
     MOVED: MOVED_SCHEMA,
+    ORDER_INDEX: ORDER_INDEX_SCHEMA,
+    LINE_INDEX: LINE_INDEX_SCHEMA,
 }
 
+_PARTITIONS = {ORDER_INDEX: "order_bucket, batch", LINE_INDEX: "line_bucket, batch"}
+
 
 def stream_batch_label(batch_id: int) -> str:
     return f"s{batch_id:012d}"
@@ -112,7 +140,8 @@ def prepare_tables(warehouse: Warehouse) -> None:
     for name, schema in _TABLES.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         warehouse.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {warehouse.name(name)} ({cols}) USING parquet PARTITIONED BY (batch)"
+            f"CREATE TABLE IF NOT EXISTS {warehouse.name(name)} ({cols}) USING parquet "
+            f"PARTITIONED BY ({_PARTITIONS.get(name, 'batch')})"
         )
 
 
@@ -131,15 +160,48 @@ def _write_partition(warehouse: Warehouse, table: str, df: DataFrame) -> None:
     )
 
 
-def decided_lines(warehouse: Warehouse, other_than: str) -> DataFrame:
-    """(feed_file, line_no) of every line stored or rejected by another batch."""
-    stored = warehouse.table(FACT).where(F.col("batch") != other_than).select(*LINE_KEY)
-    rejected = warehouse.table(REJECTS).where(F.col("batch") != other_than).select(*LINE_KEY)
-    return stored.unionByName(rejected)
+def order_bucket(order_id) -> F.Column:
+    return F.floor(F.col(order_id) / F.lit(ORDER_BUCKET_WIDTH)).cast("bigint")
+
+
+def line_bucket(feed_file) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(feed_file)), F.lit(LINE_BUCKETS)).cast("int")
+
 
+def batch_buckets(landed: DataFrame) -> tuple[list[int], list[int] | None]:
+    """Line buckets and order-id buckets a batch touches, in one small job.
 
-def stored_order_ids(warehouse: Warehouse, other_than: str) -> DataFrame:
-    return warehouse.table(FACT).where(F.col("batch") != other_than).select("order_id")
+    The order buckets come back only when there are at most ``PRUNE_LIST_LIMIT``.
+    """
+    row = landed.agg(
+        F.collect_set(line_bucket("feed_file")).alias("lines"),
+        F.slice(F.array_sort(F.collect_set(order_bucket("order_id"))), 1, PRUNE_LIST_LIMIT + 1).alias("orders"),
+    ).first()
+    orders = list(row["orders"] or [])
+    return list(row["lines"] or []), (orders if len(orders) <= PRUNE_LIST_LIMIT else None)
+
+
+def decided_lines(warehouse: Warehouse, line_buckets: list[int], other_than: str) -> DataFrame:
+    """(feed_file, line_no) decided by another batch in the given line buckets."""
+    index = warehouse.table(LINE_INDEX).where((F.col("batch") != other_than) & F.col("line_bucket").isin(line_buckets))
+    return index.select(*LINE_KEY)
+
+
+def stored_order_ids(
+    warehouse: Warehouse, lines: DataFrame, order_buckets: list[int] | None, other_than: str
+) -> DataFrame:
+    """Order ids stored by another batch or replay, read only from the batch's buckets.
+
+    With the bucket list (bounded) the filter prunes partitions; without it, the index
+    is semi-joined with the batch's buckets.
+    """
+    index = warehouse.table(ORDER_INDEX).where(F.col("batch") != other_than)
+    if order_buckets is not None:
+        index = index.where(F.col("order_bucket").isin(order_buckets))
+    else:
+        wanted = lines.select(order_bucket("order_id").alias("order_bucket")).distinct()
+        index = index.join(wanted, "order_bucket", "left_semi")
+    return index.select("order_id")
 
 
 def decide(
@@ -192,10 +254,12 @@ REJECT_COLUMNS = [
 def decide_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> DataFrame:
     """Every new line of the batch with its decision: enriched columns and a NULL
     ``reason`` when stored, the reason otherwise. Lineage-cut and materialized once."""
-    fresh = batch.distinct().join(decided_lines(warehouse, label), LINE_KEY, "left_anti")
+    landed = batch.distinct()
+    line_buckets, order_buckets = batch_buckets(landed)
+    fresh = landed.join(decided_lines(warehouse, line_buckets, label), LINE_KEY, "left_anti")
     lines = parse_transaction_lines(fresh)
     products = warehouse.table("products")
-    stored, rejects = decide(lines, products, stored_order_ids(warehouse, label))
+    stored, rejects = decide(lines, products, stored_order_ids(warehouse, lines, order_buckets, label))
     fact = enrich_rows(
         stored,
         products,
@@ -225,6 +289,7 @@ def process_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     rejects = decided.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, "batch")
     _write_partition(warehouse, FACT, fact)
     _write_partition(warehouse, REJECTS, rejects)
+    write_indexes(warehouse, fact, decided)
     counters = decided.select(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("reason").isNull()).alias("joined"),
@@ -235,6 +300,16 @@ def process_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     _write_partition(warehouse, QUARTERLY_DELTAS, quarterly_totals(fact).withColumn("batch", F.lit(label)))
 
 
+def write_indexes(warehouse: Warehouse, stored: DataFrame, decided: DataFrame) -> None:
+    """Record the stored order ids and the decided lines of one batch (or replay)."""
+    _write_partition(
+        warehouse, ORDER_INDEX, stored.select("order_id", order_bucket("order_id").alias("order_bucket"), "batch")
+    )
+    _write_partition(
+        warehouse, LINE_INDEX, decided.select("line_no", "feed_file", line_bucket("feed_file").alias("line_bucket"), "batch")
+    )
+
+
 def start_sales_stream(
     lines_stream: DataFrame,
     warehouse: Warehouse,
