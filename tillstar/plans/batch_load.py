@@ -138,11 +138,6 @@ def check_tables(warehouse: Warehouse, built: Built) -> dict[str, DataFrame]:
     }
 
 
-def write_checks(warehouse: Warehouse, built: Built) -> None:
-    """Write the three check reports over the tables as built."""
-    warehouse.write_all(check_tables(warehouse, built))
-
-
 def warehouse_batch_load(
     spark: SparkSession,
     feeds: Feeds,

@@ -70,17 +70,6 @@ WIDE_SALES = T.StructType(
 )
 WIDE_SALES_COLUMNS = [f.name for f in WIDE_SALES.fields]
 
-# Key column of each keyed warehouse table.
-TABLE_KEYS = {
-    "stores": "store_id",
-    "suppliers": "supplier_id",
-    "products": "product_id",
-    "customers": "customer_id",
-    "transactions": "order_id",
-    "sales": "order_id",
-}
-
-
 _SIMPLE_TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),

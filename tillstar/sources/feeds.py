@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.cleansing import parse_order_date, trim_to_null
 from tillstar.schema import LINE_KEY, STAGED_TRANSACTION_COLUMNS
@@ -87,20 +86,3 @@ def stage_transaction_lines(transaction_feed: DataFrame) -> DataFrame:
 def staged_rows(transaction_lines: DataFrame) -> DataFrame:
     """Distinct staged transactions: lines identical in the five staged columns count once."""
     return transaction_lines.select(*STAGED_TRANSACTION_COLUMNS).distinct()
-
-
-def stage_transactions(transaction_feed: DataFrame) -> DataFrame:
-    """The distinct staged transaction rows of a landed feed, in one shuffle.
-
-    Copies of a line are identical, so de-duplicating the parsed five columns directly
-    also removes repeated lines; no separate pass over (feed_file, line_no) is needed.
-    """
-    return parse_transaction_lines(transaction_feed).select(*STAGED_TRANSACTION_COLUMNS).distinct()
-
-
-def line_count(transaction_feed: DataFrame) -> DataFrame:
-    """Landed rows and distinct landed lines, as one row (``landed``, ``lines``)."""
-    return transaction_feed.select(
-        F.count(F.lit(1)).alias("landed"),
-        F.count_distinct(*[F.col(c) for c in LINE_KEY]).alias("lines"),
-    )

@@ -21,11 +21,6 @@ from tillstar.schema import DECLARED_TABLES, WIDE_SALES, declared_schema
 # Databases this process created, with their run folders. Only these may be dropped.
 _CREATED: dict[str, str] = {}
 
-# Tables of the star, in the order the preview lists them.
-STAR_TABLES = ("customers", "products", "suppliers", "stores", "sales")
-STAGING_TABLES = ("staging_customers", "staging_products", "staging_transactions")
-
-
 def _check_name(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain identifier: {name!r}")
@@ -79,15 +74,6 @@ class Warehouse:
         """Record a property on the database (used to note a completed load)."""
         self.spark.sql(f"ALTER DATABASE {self.database} SET DBPROPERTIES ('{key}' = '{value}')")
 
-    def marked(self, key: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE DATABASE EXTENDED {self.database}").collect()
-        for row in rows:
-            if row[0] == "Properties" and f"({key}," in row[1]:
-                props = row[1]
-                start = props.index(f"({key},") + len(key) + 2
-                return props[start : props.index(")", start)]
-        return None
-
     # -- tables ----------------------------------------------------------------------
     def name(self, table: str) -> str:
         return f"{self.database}.{_check_name(table)}"
