@@ -37,8 +37,8 @@ from tillstar.sources.feeds import (
 )
 from tillstar.sources.warehouse import Warehouse
 
-# Loads finished in this process: database name -> feed folder it was loaded from.
-_LOADED: dict[str, str] = {}
+# Warehouses loaded in this process, by purpose and feed folder.
+_LOADED: dict[str, Warehouse] = {}
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -54,15 +54,14 @@ def _fresh_load(spark: SparkSession, feeds_dir: str, purpose: str) -> Warehouse:
     apply_recommended_conf(spark)
     db = database_name(purpose, feeds_dir)
     wh = batch_load.warehouse_batch_load(spark, read_feeds(spark, feeds_dir), warehouse_root(spark), db, source=feeds_dir)
-    _LOADED[db] = feeds_dir
+    _LOADED[db] = wh
     return wh
 
 
 def loaded_star(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """The shared warehouse loaded from ``feeds_dir`` (loaded on first use in this process)."""
-    db = database_name("star", feeds_dir)
-    wh = Warehouse(spark, db)
-    if _LOADED.get(db) == feeds_dir and wh.exists():
+    wh = _LOADED.get(database_name("star", feeds_dir))
+    if wh is not None and wh.spark is spark and wh.exists():
         apply_recommended_conf(spark)
         return wh
     return _fresh_load(spark, feeds_dir, "star")
@@ -99,12 +98,12 @@ def copy_of_star(spark: SparkSession, feeds_dir: str, purpose: str) -> Warehouse
 def enriched_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """A warehouse whose sales table was replaced by the enrichment batch (shared per process)."""
     db = database_name("enriched", feeds_dir)
-    wh = Warehouse(spark, db)
-    if _LOADED.get(db) == feeds_dir and wh.exists():
+    wh = _LOADED.get(db)
+    if wh is not None and wh.spark is spark and wh.exists():
         apply_recommended_conf(spark)
         return wh
     wh = _enrichment_batch(copy_of_star(spark, feeds_dir, "enriched"))
-    _LOADED[db] = feeds_dir
+    _LOADED[db] = wh
     return wh
 
 

@@ -50,14 +50,16 @@ class Warehouse:
     def reset(cls, spark: SparkSession, root: str, database: str) -> "Warehouse":
         """Drop and recreate the database in a new run folder under ``root``.
 
-        A database this process did not create is refused rather than dropped, since
-        dropping it would delete another run's files.
+        Only a database this process created is dropped (its files were written by this
+        run). A database of the same name from elsewhere is left untouched and the reset
+        uses a fresh name instead; callers keep the returned warehouse.
         """
         _check_name(database)
         if spark.catalog.databaseExists(database):
-            if database not in _CREATED:
-                raise RuntimeError(f"database {database} exists and was not created by this process")
-            spark.sql(f"DROP DATABASE {database} CASCADE")
+            if database in _CREATED:
+                spark.sql(f"DROP DATABASE {database} CASCADE")
+            else:
+                database = f"{database}_{uuid.uuid4().hex[:8]}"
         location = f"{root.rstrip('/')}/{database}-{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
         _CREATED[database] = location
