@@ -148,7 +148,7 @@ def _staged_star(spark: SparkSession, feeds_dir: str) -> tuple[Warehouse, batch_
 
 
 def build_sales_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The narrow fact as the original script builds it, without quarantine."""
+    """The narrow fact without quarantine: known customers' lines with store and total looked up."""
     wh, b = _staged_star(spark, feeds_dir)
     return _narrow_fact(wh.table("transaction_lines"), b.customers, b.products)
 
@@ -294,7 +294,7 @@ def enrich_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def enrich_transactions_placeholders(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The enriched rows with the original loader's constant placeholder names."""
+    """The enriched rows with fixed placeholder text for the four looked-up names."""
     return with_placeholders(_enrich(*_lines_and_dims(spark, feeds_dir)))
 
 

@@ -1,7 +1,6 @@
 """Product affinity: pairs of products bought by the same customer in different orders.
 
-The original query self-joins raw sales on the customer, which is quadratic in each
-customer's sales. Order ids are unique in the fact and each order holds one product,
+Self-joining raw sales on the customer would be quadratic in each customer's sales. Order ids are unique in the fact and each order holds one product,
 so sales of two different products are always in different orders, and the pair count
 is ``sum over customers of n(c, a) * n(c, b)`` where ``n(c, p)`` counts the customer's
 sales of product ``p``. We therefore
@@ -69,7 +68,7 @@ def product_affinity(sales: DataFrame, products: DataFrame, n: int = 5) -> DataF
     return freq.orderBy(F.desc("frequency"), "product_a", "product_b").limit(n)
 
 
-# The pair count written as the original self-join of sales (DuckDB dialect).
+# The pair count written as a plain self-join of sales (DuckDB dialect).
 PRODUCT_AFFINITY_SQL = WAREHOUSE_LOAD_CTES + """
 SELECT p1.product_id AS product_a, p2.product_id AS product_b, count(*) AS frequency
 FROM sales s1

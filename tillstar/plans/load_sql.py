@@ -143,7 +143,7 @@ BUILD_SUPPLIERS_SQL = WAREHOUSE_LOAD_CTES + "SELECT * FROM built_suppliers"
 BUILD_PRODUCTS_SQL = WAREHOUSE_LOAD_CTES + "SELECT * FROM built_products"
 BUILD_CUSTOMERS_SQL = WAREHOUSE_LOAD_CTES + "SELECT * FROM built_customers"
 
-# The narrow fact as the original script builds it: lines of known customers, left
+# The narrow fact without quarantine: lines of known customers, left
 # joined to every product row of their id; total 0 when there is no price.
 BUILD_SALES_FACT_SQL = (
     WAREHOUSE_LOAD_CTES
