@@ -6,10 +6,12 @@ companion tables, and returns the job's full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import simhash, toxicity
+from tillstar.llm import packing, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +34,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(~held_out))
     scored = toxicity.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as pieces of training sequences of 2048 tokens, with a checksum of their ids.
+
+    ``tokenizers`` is the folder of tokenizer files, ``TOKENIZER_DIR`` by default.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), file)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
