@@ -41,6 +41,6 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
     ``tokenizers`` is the folder of tokenizer files, ``TOKENIZER_DIR`` by default.
     """
-    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(_table(spark, folder, "documents"), file)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -8,55 +8,26 @@ whole sequences, then, where a remainder would leave a gap, at the size of its c
 
 from __future__ import annotations
 
-import os
-import re
+import base64
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ADJACENT_SPACES = re.compile(r"\s\s")
-SPACE_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+# How a byte-level BPE of this family splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIELDS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
-class WordTokenizer:
-    """Token ids of texts under a byte-level BPE file, remembering each word's ids.
-
-    The file's split rule always ends a token before a space between two words, so a text
-    may be encoded word by word (each with the space before it) and joined.
-    """
-
-    def __init__(self, path: str, limit: int = 300_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.limit = limit
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def words(text: str) -> list[str]:
-        parts = SPACE_BETWEEN_WORDS.split(text) if ADJACENT_SPACES.search(text) or text[:1] == " " or text[-1:] == " " else text.split(" ")
-        return [parts[0], *[" " + p for p in parts[1:]]]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self.words(t) for t in texts]
-        missing = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(missing) > self.limit:
-            self.known = {}
-            missing = list(set().union(*split))
-        for i in range(0, len(missing), 20_000):
-            some = missing[i : i + 20_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+def load_encoding(ranks_file: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a rank file (``base64-token rank`` lines), without special tokens."""
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def cut(tokens: int, capacity: int, gap: int) -> list[int]:
@@ -119,19 +90,19 @@ class HarmonicPacker:
         return rows
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 2048, gap: int = 64) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str, end_id: int = 1, capacity: int = 2048, gap: int = 64) -> DataFrame:
     """Tokenise every row of ``docs(doc_id, text)`` and pack the ids into sequences.
 
     Each document's ids are followed by ``end_id``. Returns one row per piece: ``doc_id``,
     ``start`` (ids of the document before it), ``length``, ``ids`` (little-endian unsigned
     32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence. A null text is
     empty and gives the single id ``end_id``; rows with a null or repeated ``doc_id`` are
-    packed as rows of their own; other columns are ignored. ``tokenizer_file`` must be
-    readable on every worker.
+    packed as rows of their own; other columns are ignored. ``ranks_file`` must be readable
+    on every worker.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        encoding = load_encoding(ranks_file)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -141,14 +112,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capaci
 
         ready: list[tuple] = []
         for batch in batches:
-            for i in range(0, batch.num_rows, 64):
-                ids, texts = (c.to_pylist() for c in batch.slice(i, 64).columns)
-                for doc_id, tokens in zip(ids, tokenizer.encode([t or "" for t in texts])):
-                    tokens += end
-                    total, start = len(tokens) // 4, 0
-                    for length in cut(total, capacity, gap):
-                        ready += packer.add(doc_id, start, tokens[4 * start : 4 * (start + length)], total)
-                        start += length
+            for doc_id, text in zip(*batch.columns):
+                tokens = encoding.encode_to_numpy(text.as_py() or "").astype("<u4").tobytes() + end
+                total, start = len(tokens) // 4, 0
+                for length in cut(total, capacity, gap):
+                    ready += packer.add(doc_id.as_py(), start, tokens[4 * start : 4 * (start + length)], total)
+                    start += length
                 if len(ready) >= 1000:
                     yield rows(ready)
                     ready = []
