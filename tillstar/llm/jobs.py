@@ -11,7 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import packing, passages, simhash, toxicity
+from tillstar.llm import packing, passages, personal_data, quality, simhash, toxicity, urls, vector_search
+
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +58,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier documents already have, and a checksum of the rest."""
     rest = passages.repeated_passages(_table(spark, folder, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, rule verdict and probability of good quality of every document."""
+    return quality.judge(_table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and all spans as text."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    count = "cast(size(filter(spans, x -> x.kind = '{}')) as long) AS n_{}"
+    listed = "array_join(transform({}, x -> concat(x.kind, ':', x.start, ':', x.stop)), ',')"
+    base = listed.format("filter(spans, x -> x.kind <> 'term')")
+    return found.selectExpr("doc_id", *[count.format(k, k) for k in personal_data.PATTERNS], f"sha2({base}, 256) AS base_sha256", f"{listed.format('spans')} AS spans")
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block every page's URL, and the rule that says so, if any."""
+    return urls.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    rows = _table(spark, folder, "embeddings").withColumn("embedding", vector_search.scaled("embedding", 1024))
+    return vector_search.top_products(rows.where("vec_id % 100 = 0"), rows, 10)
