@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import packing, passages, personal_data, quality, simhash, toxicity, urls, vector_search
+from tillstar.llm import packing, passages, personal_data, pieces, quality, simhash, toxicity, urls, vector_search
 
 URL_RULES = [
     ("allow", "com/"),
@@ -83,3 +83,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest inner products of every hundredth vector with all others."""
     rows = _table(spark, folder, "embeddings").withColumn("embedding", vector_search.scaled("embedding", 1024))
     return vector_search.top_products(rows.where("vec_id % 100 = 0"), rows, 10)
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and checksum of every document's piece ids, with the length of the decoded text.
+
+    ``tokenizers`` is the folder of tokenizer files, ``TOKENIZER_DIR`` by default.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_documents(_table(spark, folder, "documents"), file)
+    checked = pieces.with_decoded(encoded, file)
+    return checked.select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -158,3 +158,15 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
 
     kind = "doc_id long, score double, predicted int, offending array<struct<start:int,end:int,probability:double>>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, kind)
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` scores below ``threshold``."""
+
+    @F.pandas_udf("double")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        telling = _Telling(set(model.weights))
+        for some in texts:
+            yield pd.Series([model.score(model.sentences(t, telling)) for t in some], dtype=float)
+
+    return docs.where(score("text") < threshold)
