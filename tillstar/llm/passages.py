@@ -5,7 +5,7 @@ every window of ``length`` bytes. Equal strings have equal triggers, so the phra
 triggers, each with the bytes that its windows reach into the next ones, recur wherever the
 text recurs. The dictionary of distinct phrases settles all repeats of whole phrases; highly
 repetitive text costs one entry for each phrase, however often it occurs. Only phrases that
-share a trigger with a different phrase are still undecided. Their suffixes are put into
+share a trigger and bytes beside it with a different phrase are still undecided. Their suffixes are put into
 corpus order, of which just the ties over the first ``length`` bytes matter, and each tie's
 smallest document decides. Both orders are built in hash ranges, one for each task.
 """
@@ -27,7 +27,7 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, (2, 256), dtype=np.uint64) | np.uint64(1)
 # Phrases held by a task before their dictionary is sent on.
 BATCH = 1_500_000
-FIELDS = ["bucket", "key", "value", "doc", "at", "count"]
+FIELDS = ["bucket", "key", "value", "near", "doc", "at", "count"]
 
 
 def _power(exponent: int) -> np.uint64:
@@ -79,9 +79,13 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-def phrases(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(trigger, phrase, start, count)``: hashes of each phrase's trigger and bytes, and the
-    ``count`` windows of ``length`` bytes from ``start`` on that belong to it."""
+def phrases(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...]:
+    """``(trigger, phrase, near, start, count)``: hashes of each phrase's trigger and bytes, and
+    the ``count`` windows of ``length`` bytes from ``start`` on that belong to it.
+
+    A window reaches half of what it has besides the trigger to the left or to the right of
+    it. ``near`` has a byte of hash for either side, to tell phrases that cannot share one.
+    """
     values = BYTE_VALUES[0][np.frombuffer(text, dtype=np.uint8)]
     grams = gram_hashes(values, TRIGGER)
     least = _sliding_min(grams, length - TRIGGER + 1)
@@ -92,7 +96,13 @@ def phrases(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, np.n
     up, down = powers.upto(len(values))
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values * up, dtype=np.uint64)])
     phrase = (sums[start + count + length - 1] - sums[start]) * down[start] + count.astype(np.uint64)
-    return least[start], _mix(phrase), start, count
+    trigger = start + np.lib.stride_tricks.sliding_window_view(grams, length - TRIGGER + 1)[start].argmin(1)
+    near, side = np.zeros(len(start), dtype="<u2"), (length - TRIGGER) // 2
+    for shift, first in ((8, trigger - side), (0, trigger + TRIGGER)):
+        inside = np.flatnonzero((first >= 0) & (first + side <= len(values)))
+        first = first[inside]
+        near[inside] |= (_mix((sums[first + side] - sums[first]) * down[first]) >> np.uint64(56) << np.uint64(shift)).astype("<u2")
+    return least[start], _mix(phrase), near, start, count
 
 
 def _planes(x: np.ndarray) -> bytes:
@@ -105,15 +115,28 @@ def _values(planes: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _in_order(key: np.ndarray, value: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorting order by (key, value, doc), the start of each row's (key, value) group in it,
-    and whether the row's document comes after the group's first."""
+def _in_order(key: np.ndarray, value: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorting order by (key, value, doc), and in it whether a row's document comes after the
+    first with the same key and value."""
     order = np.lexsort((doc, value, key))
     k, v, d = key[order], value[order], doc[order]
     new = np.ones(len(k), dtype=bool)
     new[1:] = (k[1:] != k[:-1]) | (v[1:] != v[:-1])
     first = np.maximum.accumulate(np.where(new, np.arange(len(k)), 0))
-    return order, new, d > d[first]
+    return order, d > d[first]
+
+
+def _differ(key: np.ndarray, side: np.ndarray, value: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether another document has a different value with the same key and side."""
+    order = np.lexsort((side, key))
+    k, s, v, d = key[order], side[order], value[order], doc[order]
+    starts = np.flatnonzero(np.concatenate([[True], (k[1:] != k[:-1]) | (s[1:] != s[:-1])]))
+    found = np.ones(len(starts), dtype=bool)
+    for x in (v, d):
+        found &= np.minimum.reduceat(x, starts) < np.maximum.reduceat(x, starts)
+    answer = np.empty(len(key), dtype=bool)
+    answer[order] = np.repeat(found, np.diff(starts, append=len(key)))
+    return answer
 
 
 def _decided(doc: np.ndarray, at: np.ndarray, count: np.ndarray, undecided: np.ndarray) -> pa.RecordBatch:
@@ -126,18 +149,18 @@ def _dictionary(parts: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
 
     Windows of later documents of the batch are decided here; they travel as rows without keys.
     """
-    key, value, doc, at, count = (np.concatenate(x) for x in zip(*parts))
-    order, _, later = _in_order(key, value, doc)
+    key, value, near, doc, at, count = (np.concatenate(x) for x in zip(*parts))
+    order, later = _in_order(key, value, doc)
     seen, kept = order[later], order[~later]
     rows = []
     if len(seen):
         seen = seen[np.lexsort((at[seen], doc[seen]))]
-        rows.append((int(key[seen[0]] % np.uint64(buckets)), b"", b"", *(_planes(x[seen]) for x in (doc, at, count))))
+        rows.append((int(key[seen[0]] % np.uint64(buckets)), b"", b"", b"", *(_planes(x[seen]) for x in (doc, at, count))))
     bounds = np.searchsorted(key[kept], np.array([i * ((1 << 64) // buckets) for i in range(1, buckets)], dtype=np.uint64))
     for i, some in enumerate(np.split(kept, bounds)):
         if len(some):
-            rows.append((i, *(_planes(x[some]) for x in (key, value, doc, at, count))))
-    kinds = [pa.int32(), *[pa.binary()] * 5]
+            rows.append((i, *(_planes(x[some]) for x in (key, value, near, doc, at, count))))
+    kinds = [pa.int32(), *[pa.binary()] * 6]
     for i in range(0, len(rows), 64):
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i : i + 64]), kinds)], FIELDS)
 
@@ -149,22 +172,22 @@ def _first_documents(rows: DataFrame, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
-            for _, key, value, doc, at, count in zip(*(c.to_pylist() for c in batch.columns)):
+            for _, key, value, near, doc, at, count in zip(*(c.to_pylist() for c in batch.columns)):
                 found = _values(doc, "<i8"), _values(at, "<i4"), _values(count, "u1")
                 if key:
-                    parts.append((_values(key, "<u8"), _values(value, "<u8"), *found))
+                    parts.append((_values(key, "<u8"), _values(value, "<u8"), _values(near, "<u2"), *found))
                 else:
                     yield _decided(*found, np.zeros(len(found[0]), dtype=np.int64))
         if not parts:
             return
-        key, value, doc, at, count = (np.concatenate(x) for x in zip(*parts))
+        key, value, near, doc, at, count = (np.concatenate(x) for x in zip(*parts))
         parts.clear()
-        order, new, later = _in_order(key, value, doc)
-        key, doc = key[order], doc[order]
-        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        sizes = np.diff(starts, append=len(key))
-        shared = (np.add.reduceat(new.astype(np.int64), starts) > 1) & (np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts))
-        undecided = np.repeat(shared, sizes) & ~later
+        order, later = _in_order(key, value, doc)
+        first = order[~later]
+        undecided = np.zeros(len(order), dtype=bool)
+        for side in (near >> 8, near & 255):
+            undecided[first] |= _differ(key[first], side[first], value[first], doc[first])
+        undecided, doc = undecided[order], doc[order]
         told = later | undecided
         for i in range(0, len(order), 1 << 20):
             some = np.flatnonzero(told[i : i + (1 << 20)]) + i
@@ -187,7 +210,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     shared_folder(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    packed = "bucket int, key binary, value binary, doc binary, at binary, count binary"
+    packed = "bucket int, key binary, value binary, near binary, doc binary, at binary, count binary"
 
     def send(parse):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,9 +219,9 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 for row in zip(*batch.columns):
                     found = parse(powers, *(x.as_py() for x in row))
                     if found is not None:
-                        key, value, at, count = found
+                        key, value, near, at, count = found
                         # Triggers are minima; mixing spreads them evenly over the ranges.
-                        parts.append((_mix(key), value, np.full(len(key), row[0].as_py()), at.astype("<i4"), count.astype(np.uint8)))
+                        parts.append((_mix(key), value, near, np.full(len(key), row[0].as_py()), at.astype("<i4"), count.astype(np.uint8)))
                         held += len(key)
                     if held >= BATCH:
                         yield from _dictionary(parts, buckets)
@@ -226,7 +249,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             for i in range(length):
                 out = out * np.uint64(BASE) + table[windows[at, i]]
             hashes.append(_mix(out))
-        return *hashes, at, np.ones(len(at))
+        return *hashes, np.zeros(len(at), dtype="<u2"), at, np.ones(len(at))
 
     parsed = _first_documents(texts.mapInArrow(send(whole), packed), buckets).checkpoint()
     undecided = parsed.where("code % 2 = 1").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
