@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,12 @@ TRIGGER = 20
 BASE = 0x9E3779B97F4A7C15 | 1
 MIX = np.uint64(0xD6E8FEB86659FD93)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, (2, 256), dtype=np.uint64) | np.uint64(1)
+# Keys keep 48 bits; with the values' bits they are never compared alone.
+KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 # Phrases held by a task before their dictionary is sent on.
 BATCH = 1_500_000
+# On which side of its trigger an undecided phrase meets another document's.
+LEFT, RIGHT = 1, 2
 FIELDS = ["bucket", "key", "value", "near", "doc", "at", "count"]
 
 
@@ -84,7 +89,7 @@ def phrases(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...]
     the ``count`` windows of ``length`` bytes from ``start`` on that belong to it.
 
     A window reaches half of what it has besides the trigger to the left or to the right of
-    it. ``near`` has a byte of hash for either side, to tell phrases that cannot share one.
+    it. ``near`` has four bits of hash for either side, to tell which windows others may share.
     """
     values = BYTE_VALUES[0][np.frombuffer(text, dtype=np.uint8)]
     grams = gram_hashes(values, TRIGGER)
@@ -97,22 +102,22 @@ def phrases(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...]
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values * up, dtype=np.uint64)])
     phrase = (sums[start + count + length - 1] - sums[start]) * down[start] + count.astype(np.uint64)
     trigger = start + np.lib.stride_tricks.sliding_window_view(grams, length - TRIGGER + 1)[start].argmin(1)
-    near, side = np.zeros(len(start), dtype="<u2"), (length - TRIGGER) // 2
-    for shift, first in ((8, trigger - side), (0, trigger + TRIGGER)):
+    near, side = np.zeros(len(start), dtype=np.uint8), (length - TRIGGER) // 2
+    for shift, first in ((4, trigger - side), (0, trigger + TRIGGER)):
         inside = np.flatnonzero((first >= 0) & (first + side <= len(values)))
         first = first[inside]
-        near[inside] |= (_mix((sums[first + side] - sums[first]) * down[first]) >> np.uint64(56) << np.uint64(shift)).astype("<u2")
+        near[inside] |= (_mix((sums[first + side] - sums[first]) * down[first]) >> np.uint64(60) << np.uint64(shift)).astype(np.uint8)
     return least[start], _mix(phrase), near, start, count
 
 
 def _planes(x: np.ndarray) -> bytes:
-    """The values byte by byte of equal weight: sorted and small numbers then compress well."""
-    return np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes()
+    """The values packed byte by byte of equal weight: sorted and small numbers take little."""
+    return zstandard.compress(np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes(), 1)
 
 
 def _values(planes: bytes, kind: str) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def _in_order(key: np.ndarray, value: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +145,7 @@ def _differ(key: np.ndarray, side: np.ndarray, value: np.ndarray, doc: np.ndarra
 
 
 def _decided(doc: np.ndarray, at: np.ndarray, count: np.ndarray, undecided: np.ndarray) -> pa.RecordBatch:
-    code = (at.astype(np.int64) << 9) | (count.astype(np.int64) << 1) | undecided
+    code = (at.astype(np.int64) << 10) | (count.astype(np.int64) << 2) | undecided
     return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(code)], ["doc_id", "code"])
 
 
@@ -175,7 +180,7 @@ def _first_documents(rows: DataFrame, buckets: int) -> DataFrame:
             for _, key, value, near, doc, at, count in zip(*(c.to_pylist() for c in batch.columns)):
                 found = _values(doc, "<i8"), _values(at, "<i4"), _values(count, "u1")
                 if key:
-                    parts.append((_values(key, "<u8"), _values(value, "<u8"), _values(near, "<u2"), *found))
+                    parts.append((_values(key, "<u8"), _values(value, "<u8"), _values(near, "u1"), *found))
                 else:
                     yield _decided(*found, np.zeros(len(found[0]), dtype=np.int64))
         if not parts:
@@ -184,14 +189,14 @@ def _first_documents(rows: DataFrame, buckets: int) -> DataFrame:
         parts.clear()
         order, later = _in_order(key, value, doc)
         first = order[~later]
-        undecided = np.zeros(len(order), dtype=bool)
-        for side in (near >> 8, near & 255):
-            undecided[first] |= _differ(key[first], side[first], value[first], doc[first])
+        undecided = np.zeros(len(order), dtype=np.int64)
+        for flag, side in ((LEFT, near >> 4), (RIGHT, near & 15)):
+            undecided[first] |= flag * _differ(key[first], side[first], value[first], doc[first])
         undecided, doc = undecided[order], doc[order]
-        told = later | undecided
+        told = later | (undecided > 0)
         for i in range(0, len(order), 1 << 20):
             some = np.flatnonzero(told[i : i + (1 << 20)]) + i
-            yield _decided(doc[some], at[order[some]], count[order[some]], undecided[some].astype(np.int64))
+            yield _decided(doc[some], at[order[some]], count[order[some]], undecided[some])
 
     return rows.repartition(buckets, "bucket").mapInArrow(run, "doc_id long, code long")
 
@@ -221,7 +226,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                     if found is not None:
                         key, value, near, at, count = found
                         # Triggers are minima; mixing spreads them evenly over the ranges.
-                        parts.append((_mix(key), value, near, np.full(len(key), row[0].as_py()), at.astype("<i4"), count.astype(np.uint8)))
+                        parts.append((_mix(key) & KEY_BITS, value, near, np.full(len(key), row[0].as_py()), at.astype("<i4"), count.astype(np.uint8)))
                         held += len(key)
                     if held >= BATCH:
                         yield from _dictionary(parts, buckets)
@@ -236,25 +241,30 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def suffixes(_: _Powers, __: int, text: bytes, codes: list[int]):
         code = np.array(codes, dtype=np.int64)
-        first, count = code >> 9, (code >> 1) & 255
-        inside = first + count + length - 1 <= len(text)
-        first, count = first[inside], count[inside]
-        if not len(first):
+        code = code[(code >> 10) + ((code >> 2) & 255) + length - 1 <= len(text)]
+        if not len(code):
             return None
-        at = np.unique(np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()))
+        first, count = code >> 10, (code >> 2) & 255
         windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, dtype=np.uint8), length)
+        trigger = first + gram_hashes(BYTE_VALUES[0][windows[first].T], TRIGGER).argmin(0)
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        # A window with half of its other bytes before the trigger needs the left side shared.
+        side = np.where(at <= np.repeat(trigger, count) - (length - TRIGGER) // 2, LEFT, RIGHT)
+        at = np.unique(at[np.repeat(code, count) & side > 0])
+        if not len(at):
+            return None
         hashes = []
         for table in BYTE_VALUES:
             out = np.zeros(len(at), dtype=np.uint64)
             for i in range(length):
                 out = out * np.uint64(BASE) + table[windows[at, i]]
             hashes.append(_mix(out))
-        return *hashes, np.zeros(len(at), dtype="<u2"), at, np.ones(len(at))
+        return hashes[0], hashes[1] & np.uint64(0xFFFFFFFF), np.zeros(len(at), dtype=np.uint8), at, np.ones(len(at))
 
     parsed = _first_documents(texts.mapInArrow(send(whole), packed), buckets).checkpoint()
-    undecided = parsed.where("code % 2 = 1").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
+    undecided = parsed.where("code % 4 > 0").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
     ordered = _first_documents(texts.join(undecided, "doc_id").mapInArrow(send(suffixes), packed), buckets)
-    repeated = parsed.union(ordered).where("code % 2 = 0").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
+    repeated = parsed.union(ordered).where("code % 4 = 0").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,8 +273,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 text = text.as_py()
                 code = np.asarray(codes.values, dtype=np.int64) if codes.is_valid else np.empty(0, np.int64)
                 edge = np.zeros(len(text) + 1, dtype=np.int64)
-                first = code >> 9
-                last = first + ((code >> 1) & 255) + length - 1
+                first = code >> 10
+                last = first + ((code >> 2) & 255) + length - 1
                 fits = last <= len(text)
                 np.add.at(edge, first[fits], 1)
                 np.add.at(edge, last[fits], -1)
