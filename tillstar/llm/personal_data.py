@@ -22,7 +22,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 MUST_HAVE = {"email": "@", "ip": ".", "phone": "+"}
-OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 DIGITS = "regexp_replace(x.value, '[^0-9]', '')"
 # Every second digit from the right counts twice, less nine above nine.
 LUHN = f"""length({DIGITS}) between 14 and 19 and aggregate(transform(sequence(1, greatest(1, length({DIGITS}))),
