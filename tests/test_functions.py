@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tillstar.functions.cleansing import parse_int, parse_long
 from tillstar.functions import normalise_gender, parse_order_date, parse_price, percent_change, round_ratio
 
 
@@ -92,3 +94,16 @@ def test_ratio_near_half_boundaries(spark):
     got = [r[0] for r in df.select(round_ratio(F.col("s"), F.col("n"), 6)).collect()]
     expected = [(s / n).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP) for s, n in rows]
     assert got == expected
+
+
+def test_numbers_with_tabs_or_line_ends_are_no_numbers(spark):
+    df = spark.createDataFrame([("12",), (" 12 ",), ("12\r",), ("12\t",), ("12\n",), ("7.0",)], "t string")
+    got = df.select(parse_int("t"), parse_long("t"), parse_price("t")).collect()
+    assert [r[0] for r in got] == [r[1] for r in got] == [12, 12, None, None, None, None]
+    assert [r[2] for r in got] == [12, 12, None, None, None, 7]
+
+
+def test_a_ratio_beyond_the_range_is_an_error(spark):
+    df = spark.createDataFrame([(Decimal("99999999999999.00"), Decimal("0.01"))], "a decimal(20,2), b decimal(20,2)")
+    with pytest.raises(Exception, match="more than 18 digits"):
+        df.select(round_ratio("a", "b", 6)).collect()

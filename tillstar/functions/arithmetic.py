@@ -27,7 +27,7 @@ def _units(c, input_scale: int) -> Column:
 
 
 # Integral division of decimals returns BIGINT; larger quotients would not fit, so such
-# ratios give NULL (far beyond any money ratio the reports produce).
+# ratios raise an error instead of giving a wrong or missing result.
 MAX_QUOTIENT = 1e18
 
 
@@ -43,7 +43,9 @@ def round_ratio(numerator, denominator, scale: int, input_scale: int = 2) -> Col
     d = _units(denominator, input_scale)
     top, bottom = F.abs(n) * 2 + F.abs(d), F.abs(d) * 2
     fits = F.abs(n.cast("double")) < F.abs(d.cast("double")) * F.lit(MAX_QUOTIENT)
-    q = F.when(fits, F.call_function("div", top, bottom)).cast(WIDE)
+    empty = n.isNull() | d.isNull() | (d == 0)
+    too_large = F.raise_error(F.lit("the ratio has more than 18 digits")).cast("bigint")
+    q = F.when(~empty, F.when(fits, F.call_function("div", top, bottom)).otherwise(too_large)).cast(WIDE)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     step = F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({scale + 1},{scale})")
     value = (signed * step).cast(f"decimal(38,{scale})")

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 MAX_MONEY = "99999999.99"
 
 # A plain decimal number: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+
+# An integer: the whole text, so that a tab or line end beside it is no part of it.
+INTEGER = r"\A[+-]?[0-9]+\z"
 
 # Sale time as landed: 4-digit year, then 1 or 2 digits for every other part.
-ORDER_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+ORDER_DATE_TEXT = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 ORDER_DATE_PATTERN = "yyyy-M-d H:m:s"
 
 # Gender spellings the warehouse recognises (after trimming spaces and lower-casing).
@@ -41,12 +44,14 @@ def trim_to_null(c) -> Column:
 
 def parse_long(c) -> Column:
     """Trimmed text to BIGINT; NULL when it is not an integer (``'7.0'`` included)."""
-    return trim_to_null(c).try_cast("bigint")
+    text = trim_spaces(c)
+    return F.when(text.rlike(INTEGER), text).try_cast("bigint")
 
 
 def parse_int(c) -> Column:
     """Trimmed text to INT; NULL when it is not an integer in range."""
-    return trim_to_null(c).try_cast("int")
+    text = trim_spaces(c)
+    return F.when(text.rlike(INTEGER), text).try_cast("int")
 
 
 def parse_price(c) -> Column:

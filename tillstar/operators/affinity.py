@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tillstar.plans.load_sql import WAREHOUSE_LOAD_CTES
 
 # Distinct products per join block of one customer; a customer with more products is
 # split into ceil(products / block) blocks on the left side.
@@ -66,15 +65,3 @@ def product_affinity(sales: DataFrame, products: DataFrame, n: int = 5) -> DataF
     """Top ``n`` product pairs by frequency; ties go to the lower product_a, then product_b."""
     freq = pair_frequencies(customer_product_counts(sales, products))
     return freq.orderBy(F.desc("frequency"), "product_a", "product_b").limit(n)
-
-
-# The pair count written as a plain self-join of sales (DuckDB dialect).
-PRODUCT_AFFINITY_SQL = WAREHOUSE_LOAD_CTES + """
-SELECT p1.product_id AS product_a, p2.product_id AS product_b, count(*) AS frequency
-FROM sales s1
-JOIN sales s2 ON s1.order_id <> s2.order_id AND s1.customer_id = s2.customer_id
-JOIN products p1 ON s1.product_id = p1.product_id
-JOIN products p2 ON s2.product_id = p2.product_id
-WHERE p1.product_id < p2.product_id
-GROUP BY ALL ORDER BY frequency DESC, product_a, product_b LIMIT 5
-"""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# Landed files are read however old they are; by default a stream skips those older than a week.
+ANY_AGE = "36500d"
+
 # Raw feeds as landed (one Parquet table each).
 CUSTOMER_FEED = T.StructType(
     [

@@ -42,7 +42,7 @@ from tillstar.operators.enrichment import (
     UNMATCHED_PRODUCT,
     enrich_rows,
 )
-from tillstar.schema import LINE_KEY, TRANSACTION_FEED, WIDE_SALES, WIDE_SALES_COLUMNS
+from tillstar.schema import ANY_AGE, LINE_KEY, TRANSACTION_FEED, WIDE_SALES, WIDE_SALES_COLUMNS
 from tillstar.session import apply_recommended_conf
 from tillstar.sources.feeds import parse_transaction_lines
 from tillstar.sources.warehouse import Warehouse
@@ -147,7 +147,7 @@ def prepare_tables(warehouse: Warehouse) -> None:
 
 def read_landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed transaction files (Parquet with the feed's columns) as a stream, oldest first."""
-    reader = spark.readStream.schema(TRANSACTION_FEED).option("latestFirst", "false")
+    reader = spark.readStream.schema(TRANSACTION_FEED).option("latestFirst", "false").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
