@@ -141,3 +141,19 @@ def test_url_rules_win_and_odd_urls_get_a_verdict(spark):
     assert got[2] == ("a.b.com", "/x", "com/", "allow")
     assert [got[i][:3] for i in (3, 4, 5)] == [("", "", None), ("", "", None), ("x.org", "", None)]
     assert all(got[i][3] in ("allow", "block") for i in got)
+
+
+def test_personal_data_ignores_clashing_columns_and_odd_rows(spark):
+    # Invented address; three different texts share it, so the name beside it becomes a term.
+    rows = [(i, f"Zebulon {w} z@example.org", "own", "own", "own") for i, w in enumerate(["writes", "reads", "calls"])]
+    rows += [(0, rows[0][1], "own", "own", "own"), (None, "", None, None, None), (9, None, None, None, None)]
+    rows += [(i, "Nothing to hide here", None, None, None) for i in range(10, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string, pattern string, words string")
+    got = personal_data.remove_personal_data(docs)
+    assert got.columns == docs.columns
+    clean = sorted(((r.doc_id, r.text, r.pattern) for r in got.where("doc_id < 10 or doc_id is null").collect()), key=str)
+    assert clean == sorted([
+        (0, "<TERM> writes <EMAIL>", "own"), (0, "<TERM> writes <EMAIL>", "own"), (1, "<TERM> reads <EMAIL>", "own"),
+        (2, "<TERM> calls <EMAIL>", "own"), (None, "", None), (9, None, None),
+    ], key=str)
+    assert personal_data.remove_personal_data(docs.where("false")).count() == 0

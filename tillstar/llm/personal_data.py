@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import shared_folder
+
 # In this order spans with the same start are listed. Each pattern only starts where a run of
 # its first characters starts or the last match ended, which finds the same matches as trying
 # every character, in linear time; loops that cannot gain from giving back do not.
@@ -107,17 +109,22 @@ def find_personal_data(docs: DataFrame, share: float = 0.8, texts: int = 3, reac
     tells at least ``share`` of a protected value's information in ``texts`` different texts.
     A null text has none. A column of ``docs`` that is called ``spans`` is replaced.
     """
+    shared_folder(docs.sparkSession)
     found = docs.drop("spans").withColumn("spans", F.when(F.col("text").isNull(), F.expr(NO_SPANS)).otherwise(pattern_spans()))
     telling = telling_words(found.select("doc_id", "text", "spans"), docs.select("doc_id", "text"), share, texts, reach).checkpoint()
-    terms = _small(telling.select(F.col("doc_id").alias("_id"), F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})")).alias("_pattern")))
-    rows = found.join(terms, F.col("doc_id") == F.col("_id"), "left")
-    spans = f"case when _pattern is null or text is null then spans else concat(spans, {matches('text', '_pattern', len(PATTERNS), 'term')}) end"
+    terms = _small(telling.select(F.col("doc_id").alias("id"), F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})")).alias("pattern")))
+    # Qualified names keep these columns apart from any that the caller's table has.
+    rows = found.alias("found").join(terms.alias("terms"), F.col("found.doc_id") == F.col("terms.id"), "left")
+    spans = f"case when terms.pattern is null or text is null then spans else concat(spans, {matches('text', 'terms.pattern', len(PATTERNS), 'term')}) end"
     in_order = F.expr(f"array_sort({spans}, (a, b) -> case when a.start <> b.start then a.start - b.start else a.rank - b.rank end)")
-    return rows.withColumn("spans", in_order).select(*docs.drop("spans").columns, "spans")
+    return rows.select(*[F.col(f"found.`{c}`") for c in docs.drop("spans").columns], in_order.alias("spans"))
 
 
 def remove_personal_data(docs: DataFrame, **limits: float) -> DataFrame:
-    """Replace every span in ``text`` by its kind in angle brackets; overlapping spans by one."""
+    """Replace every span in ``text`` by its kind in angle brackets; overlapping spans by one.
+
+    A column of ``docs`` that is called ``spans`` is left out of the result.
+    """
     found = find_personal_data(docs, **limits)
     text = F.expr("""case when size(spans) = 0 then text else aggregate(spans, struct(0 AS at, '' AS done),
       (s, x) -> case when x.start >= s.at then struct(x.stop AS at, concat(s.done, substr(text, s.at + 1, x.start - s.at), '<', upper(x.kind), '>') AS done)

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import shared_folder
+
 # Above this cosine the leading coordinates are worth a product of their own.
 COORDINATES_FROM = 0.5
 
@@ -77,6 +79,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, block: int = 40
     compared within their dimension; other columns are ignored. Both sides meet in blocks,
     so no task holds more than two blocks at a time.
     """
+    shared_folder(vectors.sparkSession)
     left = _blocks(queries, 1024).select("dims", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")).checkpoint()
     right = _blocks(vectors, block).checkpoint()
     kind = "query_id long, vec_id long, score long"
