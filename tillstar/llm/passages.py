@@ -239,7 +239,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def whole(powers: _Powers, _: int, text: bytes):
         return phrases(text, length, powers) if len(text) >= length else None
 
-    def suffixes(_: _Powers, __: int, text: bytes, codes: list[int]):
+    def suffixes(_: _Powers, __: int, packed: bytes, codes: list[int]):
+        text = zstandard.decompress(packed)
         code = np.array(codes, dtype=np.int64)
         code = code[(code >> 10) + ((code >> 2) & 255) + length - 1 <= len(text)]
         if not len(code):
@@ -261,16 +262,23 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             hashes.append(_mix(out))
         return hashes[0], hashes[1] & np.uint64(0xFFFFFFFF), np.zeros(len(at), dtype=np.uint8), at, np.ones(len(at))
 
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pack(t.as_py()) for t in batch.column(1)], pa.binary())], ["doc_id", "text"])
+
+    # Both joins below read the same shuffled texts; the filter says so to the inner one.
+    small = texts.mapInArrow(shrink, "doc_id long, text binary").where("doc_id is not null")
     parsed = _first_documents(texts.mapInArrow(send(whole), packed), buckets).checkpoint()
     undecided = parsed.where("code % 4 > 0").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
-    ordered = _first_documents(texts.join(undecided, "doc_id").mapInArrow(send(suffixes), packed), buckets)
+    ordered = _first_documents(small.join(undecided, "doc_id").mapInArrow(send(suffixes), packed), buckets)
     repeated = parsed.union(ordered).where("code % 4 = 0").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text, codes in zip(*(c for c in batch.columns)):
-                text = text.as_py()
+                text = zstandard.decompress(text.as_py())
                 code = np.asarray(codes.values, dtype=np.int64) if codes.is_valid else np.empty(0, np.int64)
                 edge = np.zeros(len(text) + 1, dtype=np.int64)
                 first = code >> 10
@@ -286,4 +294,4 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             for i in range(0, len(rows), 500):
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i : i + 500]), kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(repeated, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return small.join(repeated, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
