@@ -4,9 +4,11 @@ lines, restarts, replayed batches and the rejects replay."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 import time
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +106,62 @@ def test_replayed_batch_changes_nothing(spark, warehouse):
     assert sales_stream.stream_counters(wh).collect()[0]["total"] == len(lines)
 
 
+def test_replayed_batch_without_rows_leaves_none_behind(spark, warehouse):
+    wh, lines, _ = warehouse
+    sales_stream.prepare_tables(wh)
+    label, one = sales_stream.stream_batch_label(0), spark.createDataFrame(lines[:1], TRANSACTION_FEED)
+    sales_stream.process_batch(wh, one, label)
+    assert sorted(fact_by_order(wh)) == [1]
+    wh.write("products", wh.table("products").where("product_id <> 10").checkpoint())
+    sales_stream.process_batch(wh, one, label)
+    assert not fact_by_order(wh) and not wh.table(sales_stream.ORDER_INDEX).count()
+    assert [r["reason"] for r in sales_stream.stream_rejects(wh).collect()] == ["unmatched_product"]
+    assert not sales_stream.stream_store_quarterly_sales(wh).count()
+
+
+def test_file_with_an_old_time_is_read_after_a_restart(spark, warehouse):
+    wh, lines, root = warehouse
+    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
+    land(spark, landing, lines[: len(FIRST_FILE)])
+    run(spark, wh, landing, checkpoint)
+    seen = set(Path(landing).glob("*.parquet"))
+    land(spark, landing, lines[len(FIRST_FILE) :])
+    for file in set(Path(landing).glob("*.parquet")) - seen:
+        os.utime(file, (time.time() - 10 * 86400,) * 2)
+    run(spark, wh, landing, checkpoint)
+    assert sorted(fact_by_order(wh)) == [1, 2, 6, 7]
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_replay_that_stopped_is_completed_by_the_next(spark, warehouse, monkeypatch, writes):
+    wh, lines, _ = warehouse
+    sales_stream.prepare_tables(wh)
+    full = wh.table("products").checkpoint()
+    wh.write("products", full.where("product_id <> 30"))
+    sales_stream.process_batch(wh, spark.createDataFrame(lines, TRANSACTION_FEED), sales_stream.stream_batch_label(0))
+    wh.write("products", full)
+    done, write = [], sales_stream.write_batch
+
+    def stopping(*args):
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        done.append(args)
+        write(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sales_stream, "write_batch", stopping)
+        patch.setattr(replay, "write_batch", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            replay.replay_unmatched(wh)
+    replay.replay_unmatched(wh)
+    resent = _lines([(7, "2020-02-03 08:00:00", 30, 5, 2, "resent")], "f3", 200)
+    sales_stream.process_batch(wh, spark.createDataFrame(resent, TRANSACTION_FEED), sales_stream.stream_batch_label(1))
+    fact = sales_stream.stream_fact(wh).collect()
+    assert sorted(r["order_id"] for r in fact) == [1, 2, 6, 7]
+    totals = sales_stream.stream_store_quarterly_sales(wh).collect()
+    assert sum(r["total_sales"] for r in totals) == sum(r["total_sale"] for r in fact if r["store_name"])
+
+
 def test_grouping_into_batches_does_not_matter(spark, warehouse):
     wh, lines, root = warehouse
     landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"

@@ -6,6 +6,10 @@ replayed line that now has a kept product, a parsed order date and a quantity is
 enriched and appended to the fact under a replay partition; the moved lines are
 recorded and leave the rejects. Stored rows are never changed or repeated, and running
 the replay again moves nothing new.
+
+A replay may stop at any point. Order ids are indexed before the fact is written, so the
+stream cannot store them again, and the record of moved lines comes last: the next replay
+completes the totals of any earlier one that has fact rows but no such record.
 """
 
 from __future__ import annotations
@@ -22,21 +26,34 @@ from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.sales_stream import (
     FACT,
     MOVED,
-    ORDER_INDEX,
-    _write_partition,
-    decide,
     QUARTERLY_DELTAS,
+    decide,
     open_rejects,
-    order_bucket,
     prepare_tables,
     quarterly_totals,
+    write_batch,
+    write_order_index,
 )
 
 
+def _complete(warehouse: Warehouse, moved: DataFrame, label: str) -> None:
+    write_batch(warehouse, QUARTERLY_DELTAS, quarterly_totals(moved), label)
+    write_batch(warehouse, MOVED, moved.select(*LINE_KEY), label)
+
+
+def complete_stopped_replays(warehouse: Warehouse) -> None:
+    """Write what replays that stopped after storing their fact rows still owe."""
+    replayed = warehouse.table(FACT).where(~F.col("batch").startswith("s"))
+    recorded = warehouse.table(MOVED).select("batch").distinct()
+    for (label,) in replayed.select("batch").distinct().join(recorded, "batch", "left_anti").collect():
+        _complete(warehouse, replayed.where(F.col("batch") == label), label)
+
+
 def replay_unmatched(warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Move rejected lines whose product now exists into the fact; return the fact."""
     apply_recommended_conf(warehouse.spark)
     prepare_tables(warehouse)
+    complete_stopped_replays(warehouse)
     label = label or f"r{time.time_ns():020d}"
     waiting = open_rejects(warehouse).where(F.col("reason") == UNMATCHED_PRODUCT)
     lines = waiting.select(
@@ -49,12 +66,8 @@ def replay_unmatched(warehouse: Warehouse, label: str | None = None) -> DataFram
         stored, products, warehouse.table("suppliers"), warehouse.table("stores"), warehouse.table("customers")
     )
     lineage = stored.select("order_id", *LINE_KEY, "received_at")
-    rows = fact.join(lineage, "order_id").select(*WIDE_SALES_COLUMNS, *LINE_KEY, "received_at", F.lit(label).alias("batch"))
-    moved = rows.checkpoint()
-    _write_partition(warehouse, FACT, moved)
-    _write_partition(
-        warehouse, ORDER_INDEX, moved.select("order_id", order_bucket("order_id").alias("order_bucket"), "batch")
-    )
-    _write_partition(warehouse, MOVED, moved.select(*LINE_KEY, "batch"))
-    _write_partition(warehouse, QUARTERLY_DELTAS, quarterly_totals(moved).select("*", F.lit(label).alias("batch")))
+    moved = fact.join(lineage, "order_id").select(*WIDE_SALES_COLUMNS, *LINE_KEY, "received_at").checkpoint()
+    write_order_index(warehouse, moved, label)
+    write_batch(warehouse, FACT, moved, label)
+    _complete(warehouse, moved, label)
     return warehouse.table(FACT).select(*WIDE_SALES_COLUMNS)

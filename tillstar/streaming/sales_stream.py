@@ -13,16 +13,17 @@ checkpoint). Every micro-batch runs in ``foreachBatch``:
    stored (in this batch, by arrival order, or by any other batch or replay);
 4. stored lines are enriched as the batch enrichment does it, and the batch's fact
    rows, rejects, counters and quarterly-sales deltas are written to partitions named
-   after the batch with dynamic partition overwrite.
+   after the batch.
 
-A replayed batch (after a failure or restart) rewrites exactly its own partitions and
+A replayed batch (after a failure or restart) replaces exactly its own partitions, also
+those for which it has no rows any more, and
 its lookups skip its own earlier output, so the tables end the same however the lines
 are grouped into batches. Lines are accepted however old their order date is; there
 is no watermark and nothing is dropped for lateness.
 
 Lookups never scan the fact. Two small index tables record what earlier batches
-decided: stored order ids partitioned by (order-id range bucket, batch) and decided lines
-partitioned by (hash bucket of the landing file, batch). A batch reads only the buckets
+decided: stored order ids partitioned by (batch, order-id range bucket) and decided lines
+partitioned by (batch, hash bucket of the landing file). A batch reads only the buckets
 its own lines fall into, so the lookup grows with the batch, not with the fact.
 """
 
@@ -128,7 +129,7 @@ _TABLES = {
     LINE_INDEX: LINE_INDEX_SCHEMA,
 }
 
-_PARTITIONS = {ORDER_INDEX: "order_bucket, batch", LINE_INDEX: "line_bucket, batch"}
+_BUCKETS = {ORDER_INDEX: ["order_bucket"], LINE_INDEX: ["line_bucket"]}
 
 
 def stream_batch_label(batch_id: int) -> str:
@@ -136,12 +137,15 @@ def stream_batch_label(batch_id: int) -> str:
 
 
 def prepare_tables(warehouse: Warehouse) -> None:
-    """Create the stream's output tables (partitioned by batch) unless they exist."""
+    """Create the stream's output tables (partitioned by batch) unless they exist.
+
+    Overwriting a batch replaces all of its partitions, hence the static mode.
+    """
     for name, schema in _TABLES.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         warehouse.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {warehouse.name(name)} ({cols}) USING parquet "
-            f"PARTITIONED BY ({_PARTITIONS.get(name, 'batch')})"
+            f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({', '.join(['batch', *_BUCKETS.get(name, [])])})"
         )
 
 
@@ -153,10 +157,13 @@ def read_landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigg
     return reader.parquet(landing_dir)
 
 
-def _write_partition(warehouse: Warehouse, table: str, df: DataFrame) -> None:
+def write_batch(warehouse: Warehouse, table: str, df: DataFrame, label: str) -> None:
+    """Replace all that ``table`` holds of batch ``label`` by ``df``, which may be empty."""
     target = warehouse.table(table)
-    df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns]).write.mode("overwrite").insertInto(
-        warehouse.name(table)
+    rows = df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns if c != "batch"])
+    partition = ", ".join([f"batch = '{label}'", *_BUCKETS.get(table, [])])
+    rows.sparkSession.sql(
+        f"INSERT OVERWRITE {warehouse.name(table)} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=rows
     )
 
 
@@ -287,27 +294,22 @@ def process_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     decided = decide_batch(warehouse, batch, label)
     fact = decided.where(F.col("reason").isNull()).select(*WIDE_SALES_COLUMNS, *LINE_KEY, "received_at", "batch")
     rejects = decided.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, "batch")
-    _write_partition(warehouse, FACT, fact)
-    _write_partition(warehouse, REJECTS, rejects)
-    write_indexes(warehouse, fact, decided)
+    write_batch(warehouse, FACT, fact, label)
+    write_batch(warehouse, REJECTS, rejects, label)
+    write_order_index(warehouse, fact, label)
+    write_batch(warehouse, LINE_INDEX, decided.select(*LINE_KEY, line_bucket("feed_file").alias("line_bucket")), label)
     counters = decided.select(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("reason").isNull()).alias("joined"),
         F.count_if(F.col("reason").isNotNull()).alias("skipped"),
-        F.lit(label).alias("batch"),
     )
-    _write_partition(warehouse, COUNTERS, counters)
-    _write_partition(warehouse, QUARTERLY_DELTAS, quarterly_totals(fact).withColumn("batch", F.lit(label)))
+    write_batch(warehouse, COUNTERS, counters, label)
+    write_batch(warehouse, QUARTERLY_DELTAS, quarterly_totals(fact), label)
 
 
-def write_indexes(warehouse: Warehouse, stored: DataFrame, decided: DataFrame) -> None:
-    """Record the stored order ids and the decided lines of one batch (or replay)."""
-    _write_partition(
-        warehouse, ORDER_INDEX, stored.select("order_id", order_bucket("order_id").alias("order_bucket"), "batch")
-    )
-    _write_partition(
-        warehouse, LINE_INDEX, decided.select("line_no", "feed_file", line_bucket("feed_file").alias("line_bucket"), "batch")
-    )
+def write_order_index(warehouse: Warehouse, stored: DataFrame, label: str) -> None:
+    """Record the stored order ids of one batch (or replay)."""
+    write_batch(warehouse, ORDER_INDEX, stored.select("order_id", order_bucket("order_id").alias("order_bucket")), label)
 
 
 def start_sales_stream(
