@@ -7,22 +7,22 @@ sales of product ``p``. We therefore
 
 1. aggregate sales to one row per (customer, product) first (partial aggregation, so a
    customer with a third of all sales costs one row per task and product);
-2. join those rows on the customer, splitting each customer's products into blocks:
-   the left side goes to block ``hash(product) mod k(c)`` and the right side is copied
-   to all ``k(c)`` blocks, where ``k(c)`` grows with the customer's distinct products.
-   A heavy customer's pairs are thus spread over ``k(c)`` join keys (and tasks) while
-   light customers (``k = 1``) are not copied at all; nothing is capped or sampled;
+2. join those rows on the customer and a pair of blocks. A product is in block
+   ``hash(product) mod k(c)``, where ``k(c)`` grows with the customer's distinct products,
+   and each pair of blocks is a join key of its own. No key holds more than two blocks,
+   however heavy the customer, while light customers (``k = 1``) are not copied at all;
+   nothing is capped or sampled;
 3. sum the products of counts per pair (again partially before the shuffle) and keep
    the top ``n`` with a top-k sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Distinct products per join block of one customer; a customer with more products is
-# split into ceil(products / block) blocks on the left side.
+# split into ceil(products / block) blocks.
 PRODUCTS_PER_BLOCK = 512
 
 
@@ -39,23 +39,17 @@ def customer_product_counts(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def pair_frequencies(counts: DataFrame, products_per_block: int = PRODUCTS_PER_BLOCK) -> DataFrame:
     """``frequency`` of every pair (product_a < product_b) over all customers."""
-    blocks = counts.groupBy("customer_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(products_per_block)).cast("int").alias("k")
+    products = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    sized = counts.withColumn("k", F.ceil(products / F.lit(products_per_block)).cast("int"))
+    blocked = sized.withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("k")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("k") - 1))
     )
-    sized = counts.join(blocks, "customer_id")
-    left = sized.select(
-        "customer_id",
-        F.pmod(F.xxhash64("product_id"), F.col("k")).cast("int").alias("block"),
-        F.col("product_id").alias("product_a"),
-        F.col("n").alias("n_a"),
-    )
-    right = sized.select(
-        "customer_id",
-        F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("block"),
-        F.col("product_id").alias("product_b"),
-        F.col("n").alias("n_b"),
-    )
-    pairs = left.join(right, ["customer_id", "block"]).where(F.col("product_a") < F.col("product_b"))
+    keys = ["customer_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    left = blocked.select(*keys, F.col("own").alias("own_a"), F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
+    right = blocked.select(*keys, F.col("own").alias("own_b"), F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
+    # Two products of the same block meet under that block's own key only.
+    once = (F.col("own_a") != F.col("own_b")) | (F.col("low") == F.col("high"))
+    pairs = left.join(right, ["customer_id", "low", "high"]).where((F.col("product_a") < F.col("product_b")) & once)
     return pairs.groupBy("product_a", "product_b").agg(
         F.sum(F.col("n_a") * F.col("n_b")).cast("bigint").alias("frequency")
     )
