@@ -329,11 +329,12 @@ def warehouse_script_end_to_end(spark: SparkSession, feeds_dir: str) -> DataFram
 
 
 # -- JDBC --------------------------------------------------------------------------------------
-def jdbc_master_data_read(spark: SparkSession, feeds_dir: str, url: str | None = None) -> DataFrame:
+def jdbc_master_data_read(spark: SparkSession, feeds_dir: str, url: str | None = None, ranges: int = 8) -> DataFrame:
     """Write the kept products over JDBC, then read them back in parallel id ranges.
 
     ``url`` names the database; by default an in-memory database inside this process,
-    which only a local session can share with its tasks.
+    which only a local session can share with its tasks. The table is read back in
+    ``ranges`` parallel parts.
     """
     url = url or jdbc.in_process_url(spark, database_name("jdbc", feeds_dir))
     products = loaded_star(spark, feeds_dir).table("products")
@@ -344,12 +345,12 @@ def jdbc_master_data_read(spark: SparkSession, feeds_dir: str, url: str | None =
         "products",
         columns=["product_id", "product_name", "product_price", "supplier_id", "store_id"],
         partition_column="product_id",
-        num_partitions=8,
+        num_partitions=ranges,
         schema=products.schema,
     )
 
 
-def jdbc_sales_write(spark: SparkSession, feeds_dir: str, url: str | None = None) -> DataFrame:
+def jdbc_sales_write(spark: SparkSession, feeds_dir: str, url: str | None = None, ranges: int = 8) -> DataFrame:
     """Replace the JDBC table ``sales`` with the enriched rows and read it back."""
     url = url or jdbc.in_process_url(spark, database_name("jdbc", feeds_dir))
     enriched = _enrich(*_lines_and_dims(spark, feeds_dir))
@@ -360,6 +361,6 @@ def jdbc_sales_write(spark: SparkSession, feeds_dir: str, url: str | None = None
         "sales",
         columns=list(enriched.columns),
         partition_column="order_id",
-        num_partitions=8,
+        num_partitions=ranges,
         schema=enriched.schema,
     )
