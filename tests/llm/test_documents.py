@@ -157,3 +157,15 @@ def test_personal_data_ignores_clashing_columns_and_odd_rows(spark):
         (2, "<TERM> calls <EMAIL>", "own"), (None, "", None), (9, None, None),
     ], key=str)
     assert personal_data.remove_personal_data(docs.where("false")).count() == 0
+
+
+def test_words_far_from_rare_values_are_weighed(spark):
+    # Invented names and addresses. Every address stands in one text only; the mail domain recurs.
+    filler = " and so on" * 30
+    rows = [(i, f"Kim {w}{filler} u{i}@firm.example") for i, w in enumerate(["writes", "reads"])]
+    rows += [(i, f"我是李小明。{filler} v{i}@haus.example") for i in (2, 3)]
+    rows += [(4, f"Solo{filler} w@lone.example"), (5, f"Solo{filler} w@lone.example")]
+    rows += [(i, f"我是人。 Nothing{filler} {i}") for i in range(10, 60)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    terms = {r.doc_id: [s.value for s in r.spans if s.kind == "term"] for r in found}
+    assert terms == {i: ["Kim"] if i < 2 else ["李小明"] if i < 4 else [] for i, _ in rows}

@@ -1,9 +1,11 @@
 """Personal data in documents: patterns find addresses and numbers, and co-occurrence over
 the whole corpus finds the words that give them away.
 
-A word near a protected value tells as much about it as their pointwise mutual information,
-measured against the information of the value itself. Words that tell more than a set share
-of it, in enough different texts, are spans of their own wherever the value occurs.
+A word in the same text as a protected value tells as much about it as their pointwise mutual
+information, measured against the information of the value itself. How often the word comes
+with the value is taken from the other texts that have the word, as a single meeting shows no
+link. Most values stand in one text only, so the parts that they share with others, such as a
+mail domain, are weighed like values. Words that tell more than a set share are spans of their own.
 Everything runs as DataFrame expressions.
 """
 
@@ -35,7 +37,16 @@ VALID = {
     "card": LUHN,
     "phone": f"length({DIGITS}) between 10 and 15",
 }
-WORD = r"\p{L}{4,}"
+# Thai and Lao, Burmese and Hangul letters, Khmer, kana, Han, Hangul, rarer Han; ranges are tested much faster than names of scripts.
+UNSPACED = r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1100}-\x{11FF}\x{1780}-\x{17FF}\x{3041}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{AC00}-\x{D7AF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+WORD = r"[\p{L}\p{M}]"
+SPACED = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED[1:-1]}]]"
+# A value, and what it shares with others: user name and mail domain, address ranges, number prefix.
+PARTS = """transform(case x.kind
+ when 'email' then array(lower(x.value), concat(substring_index(lower(x.value), '@', 1), '@'), substring_index(lower(x.value), '@', -1))
+ when 'ip' then array(x.value, concat(substring_index(x.value, '.', 3), '.'), concat(substring_index(x.value, '.', 2), '.'))
+ when 'card' then array({digits}, left({digits}, 6))
+ else array({digits}, left({digits}, length({digits}) - 4)) end, p -> xxhash64(x.kind, p))""".format(digits=DIGITS)
 NO_SPANS = "cast(array() as array<struct<start:int,stop:int,rank:int,kind:string,value:string>>)"
 
 
@@ -68,54 +79,71 @@ def _small(frame: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= rows else frame
 
 
-def telling_words(found: DataFrame, docs: DataFrame, share: float, texts: int, reach: int) -> DataFrame:
-    """``(doc_id, words)``: for each document the words that disclose its protected values.
+def words_of(text: str) -> str:
+    """SQL for the different words of ``text`` in lower case; every stretch of up to four letters
+    counts as a word in scripts that put no spaces between words or join endings to names."""
+    stretches = ", ".join(f"regexp_extract_all({text}, {_quoted(f'(?=({UNSPACED}{{{n}}}))')}, 1)" for n in range(1, 5))
+    runs = lambda letter: f"regexp_extract_all(lower({text}), {_quoted(letter + '++')}, 0)"
+    return f"array_distinct(case when {text} rlike {_quoted(UNSPACED)} then concat({runs(SPACED)}, {stretches}) else {runs(WORD)} end)"
 
-    ``found(doc_id, text, spans)`` holds the patterns' spans. Words count within ``reach``
-    characters of a value. Numbers of documents are taken over all of ``docs``.
+
+def telling_words(found: DataFrame, docs: DataFrame, share: float) -> DataFrame:
+    """``(h, words)``: for the hash of each text its words that disclose its protected values.
+
+    ``found(text, spans)`` holds the patterns' spans of ``docs(text)``. All numbers are of
+    different texts: each of n equal ones counts as an n-th.
     """
-    total = docs.count()
+    hashes = docs.where("text is not null").groupBy(F.xxhash64("text").alias("h")).count().checkpoint()
+    total = float(hashes.count())
+    copies = _small(hashes.where("count > 1"), 1_000_000)
+    weighed = lambda frame: frame.withColumn("h", F.xxhash64("text")).join(copies, "h", "left").withColumn("weight", 1 / F.coalesce("count", F.lit(1)))
+    number = F.round(F.sum("weight"))
     near = (
-        found.where("size(spans) > 0")
-        .select("doc_id", "text", F.xxhash64("text").alias("h"), F.explode("spans").alias("s"))
-        .select("doc_id", "h", F.lower("s.value").alias("entity"), F.expr(
-            f"array_distinct(regexp_extract_all(lower(concat(substr(text, greatest(1, s.start + 1 - {reach}), least(s.start, {reach})), ' ', substr(text, s.stop + 1, {reach}))), {_quoted(WORD)}, 0))").alias("words"))
+        weighed(found.where("size(spans) > 0"))
+        .select("h", "weight", F.expr(f"array_distinct(flatten(transform(spans, x -> {PARTS})))").alias("entities"), F.expr(words_of("text")).alias("words"))
         .checkpoint()
     )
-    entities = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("n_entity"), F.countDistinct("h").alias("texts")).where(F.col("texts") >= texts).drop("texts")
-    pairs = (
-        near.join(entities, "entity")
-        .select("entity", "n_entity", "doc_id", "h", F.explode("words").alias("word"))
-        .groupBy("entity", "n_entity", "word").agg(F.countDistinct("doc_id").alias("n_both"), F.countDistinct("h").alias("texts"))
-        .where(F.col("texts") >= texts).checkpoint()
-    )
-    words = _small(pairs.select("word").distinct())
-    spread = (
-        docs.select(F.explode(F.expr(f"array_distinct(regexp_extract_all(lower(text), {_quoted(WORD)}, 0))")).alias("word"))
-        .join(words, "word").groupBy("word").agg(F.count("*").alias("n_word"))
-        if pairs.take(1) else pairs.select("word", F.col("n_both").alias("n_word"))
-    )
-    information = F.log(F.lit(float(max(total, 2))) / F.col("n_entity"))
-    told = F.log(F.col("n_both") * F.lit(float(max(total, 2))) / (F.col("n_word") * F.col("n_entity")))
-    telling = pairs.join(spread, "word").where(told >= share * information).select("entity", "word")
-    return near.select("doc_id", "entity").distinct().join(telling, "entity").groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    entities = near.select("weight", F.explode("entities").alias("entity")).groupBy("entity").agg(number.alias("n_entity")).where("n_entity > 1")
+    together = near.select("h", "weight", "words", F.explode("entities").alias("entity")).select("h", "weight", "entity", F.explode("words").alias("word"))
+    pairs = together.groupBy("entity", "word").agg(number.alias("n_both")).where("n_both > 1")
+    # The outer form, as the plain one gets a filter that finds all words once more.
+    spread = weighed(docs.where("text is not null")).select("weight", F.explode_outer(F.expr(words_of("text"))).alias("word")).groupBy("word").agg(number.alias("n_word")).where("n_word > 1")
+    # Of the other texts with the word, how many have the value or part as well.
+    information = F.log(F.lit(total) / F.col("n_entity"))
+    told = F.log((F.col("n_both") - 1) / (F.col("n_word") - 1)) + information
+    telling = pairs.join(entities, "entity").join(spread, "word").where((information > 0) & (told >= share * information)).select("entity", "word").checkpoint()
+    return together.join(_small(telling), ["entity", "word"]).groupBy("h").agg(F.collect_set("word").alias("words"))
 
 
-def find_personal_data(docs: DataFrame, share: float = 0.8, texts: int = 3, reach: int = 40) -> DataFrame:
-    """Add ``spans`` to every row of ``docs``, which needs ``doc_id`` and ``text``.
+def find_personal_data(docs: DataFrame, share: float = 0.8) -> DataFrame:
+    """Add ``spans`` to every row of ``docs``, which needs ``text``.
 
     A span has ``start`` and ``stop`` in characters, ``rank`` and ``kind`` (email, ip, card,
     phone or term) and ``value``; spans are sorted by start and rank and may overlap. A term
-    tells at least ``share`` of a protected value's information in ``texts`` different texts.
-    A null text has none. A column of ``docs`` that is called ``spans`` is replaced.
+    tells at least ``share`` of the information of a protected value in the same text, or of
+    a part of it, and lies outside the patterns' spans. A null text has none. A column of
+    ``docs`` that is called ``spans`` is replaced.
     """
     shared_folder(docs.sparkSession)
     found = docs.drop("spans").withColumn("spans", F.when(F.col("text").isNull(), F.expr(NO_SPANS)).otherwise(pattern_spans()))
-    telling = telling_words(found.select("doc_id", "text", "spans"), docs.select("doc_id", "text"), share, texts, reach).checkpoint()
-    terms = _small(telling.select(F.col("doc_id").alias("id"), F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})")).alias("pattern")))
+    telling = telling_words(found.select("text", "spans"), docs.select("text"), share)
+    # Longer words first, as the first alternative that fits is taken.
+    one_of = lambda words: F.array_join(F.reverse(F.array_sort(F.transform(words, lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))).getField("w"), "|")
+    spaced, unspaced = F.filter("words", lambda w: ~w.rlike(UNSPACED)), F.filter("words", lambda w: w.rlike(UNSPACED))
+    # Stretches overlap: those that hold a shorter one say no more, and the others match letter by letter.
+    shortest = F.filter(unspaced, lambda w: ~F.exists(unspaced, lambda v: (v != w) & F.contains(w, v)))
+    each_letter = lambda w: F.transform(F.sequence(F.lit(1), F.length(w)), lambda i: F.concat(
+        F.lit("(?<="), F.substr(w, F.lit(1), i - 1), F.lit(")"), F.substr(w, i, F.lit(1)), F.lit("(?="), F.substr(w, i + 1), F.lit(")")))
+    pattern = F.concat_ws(
+        "|",
+        F.when(F.size(spaced) > 0, F.concat(F.lit(rf"(?<!{SPACED})(?:"), one_of(spaced), F.lit(rf")(?!{SPACED})"))),
+        F.when(F.size(unspaced) > 0, F.concat(F.lit("(?:"), F.array_join(F.flatten(F.transform(shortest, each_letter)), "|"), F.lit(")+"))),
+    )
+    terms = _small(telling.select(F.col("h").alias("id"), F.concat(F.lit("(?iu)(?:"), pattern, F.lit(")")).alias("pattern")).checkpoint())
     # Qualified names keep these columns apart from any that the caller's table has.
-    rows = found.alias("found").join(terms.alias("terms"), F.col("found.doc_id") == F.col("terms.id"), "left")
-    spans = f"case when terms.pattern is null or text is null then spans else concat(spans, {matches('text', 'terms.pattern', len(PATTERNS), 'term')}) end"
+    rows = found.alias("found").join(terms.alias("terms"), F.xxhash64("found.text") == F.col("terms.id"), "left")
+    outside = f"filter({matches('text', 'terms.pattern', len(PATTERNS), 'term')}, x -> not exists(spans, s -> s.start <= x.start and x.stop <= s.stop))"
+    spans = f"case when terms.pattern is null or found.text is null then spans else concat(spans, {outside}) end"
     in_order = F.expr(f"array_sort({spans}, (a, b) -> case when a.start <> b.start then a.start - b.start else a.rank - b.rank end)")
     return rows.select(*[F.col(f"found.`{c}`") for c in docs.drop("spans").columns], in_order.alias("spans"))
 
