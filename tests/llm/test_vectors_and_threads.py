@@ -36,3 +36,15 @@ def test_replies_follow_what_they_quote(spark):
         ("a", 1): ("Shall we meet?", None, 0), ("a", 2): ("Yes.", 1, 1), ("a", 3): ("When?", 2, 2),
         ("a", 4): ("No.", 1, 1), ("a", 5): ("", None, 0), (None, 1): ("", None, 0),
     }
+
+
+def test_deeper_quotes_lead_past_missing_messages(spark):
+    # Invented mail texts; the second message, which the third and fourth quote, is missing.
+    rows = [
+        ("a", 1, "user", "Shall we meet?"),
+        ("a", 3, "user", ">> Shall we meet?\n> Yes.\nWhen?"),
+        ("a", 4, "user", ">>> Shall we meet?\n>> Yes.\n> Sure?\nAt noon."),
+        ("a", 5, "user", ">>> Shall we meet?\n>> Yes.\n> When?\nNow."),
+    ]
+    got = threads.link_replies(spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")).collect()
+    assert {r.turn: (r.parent_turn, r.depth) for r in got} == {1: (None, 0), 3: (1, 1), 4: (1, 1), 5: (3, 2)}

@@ -2,7 +2,8 @@
 
 A reply repeats earlier messages behind ``>`` marks, one more for each level. Every quoted
 line is normalised and hashed, and found among the lines that messages of the conversation
-wrote themselves. A message answers the one that its first quote level comes from.
+wrote themselves. A message answers the one that its first quote level comes from, or if that
+one is missing, follows the nearest message that its deeper levels come from.
 Everything runs as DataFrame expressions.
 """
 
@@ -33,22 +34,23 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
 def link_replies(messages: DataFrame) -> DataFrame:
     """Unquote the rows of ``messages(conv_id, turn, role, text)`` and order them by reply.
 
-    A quoted line belongs to the earliest message of its conversation that wrote it; the
-    parent of a message is the earlier one that most of its first-level quoted lines belong
-    to, the latest on a tie. Returns ``conv_id``, ``turn``, ``role``, ``text`` without
-    quotes, ``quote_levels``, ``parent_turn`` (null if nothing quoted is found) and
-    ``depth``, the number of answers above. Sorted by ``conv_id, depth, parent_turn, turn``
-    every message follows what it answers. Null texts are empty; rows with a null
-    ``conv_id`` or ``turn`` are kept without links; rows that repeat a turn are linked
+    A quoted line belongs to the earliest message of its conversation that wrote it; the parent
+    of a message is the earlier one that most of its first-level quoted lines belong to, the
+    latest on a tie. Where no message has any of these lines, the next deeper level that has
+    one gives the nearest known ancestor as parent. Returns ``conv_id``, ``turn``, ``role``,
+    ``text`` without quotes, ``quote_levels``, ``parent_turn`` (null if nothing quoted is
+    found) and ``depth``, the number of known messages above. Sorted by ``conv_id, depth,
+    parent_turn, turn`` every message follows what it answers. Null texts are empty; rows with
+    a null ``conv_id`` or ``turn`` are kept without links; rows that repeat a turn are linked
     alike; other columns are ignored.
     """
     shared_folder(messages.sparkSession)
     rows = quoted_lines(messages.select("conv_id", "turn", "role", "text"))
     lines = rows.select("conv_id", "turn", F.inline("lines")).where("hash is not null").select("conv_id", "turn", "level", "hash")
     written = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("origin"))
-    quoted = lines.where("level = 1").groupBy("conv_id", "turn", "hash").count()
-    votes = quoted.join(written, ["conv_id", "hash"]).where("origin < turn").groupBy("conv_id", "turn", "origin").agg(F.sum("count").alias("n"))
-    parents = votes.groupBy("conv_id", "turn").agg(F.max(F.struct("n", "origin")).getField("origin").alias("parent_turn")).checkpoint()
+    quoted = lines.where("level > 0").groupBy("conv_id", "turn", "level", "hash").count()
+    votes = quoted.join(written, ["conv_id", "hash"]).where("origin < turn").groupBy("conv_id", "turn", "level", "origin").agg(F.sum("count").alias("n"))
+    parents = votes.groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "n", "origin")).getField("origin").alias("parent_turn")).checkpoint()
     # Each round doubles how far up every message has counted.
     above = parents.select("conv_id", "turn", F.col("parent_turn").alias("top"), F.lit(1).alias("depth"))
     while True:
