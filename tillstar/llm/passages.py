@@ -5,9 +5,10 @@ every window of ``length`` bytes. Equal strings have equal triggers, so the phra
 triggers, each with the bytes that its windows reach into the next ones, recur wherever the
 text recurs. The dictionary of distinct phrases settles all repeats of whole phrases; highly
 repetitive text costs one entry for each phrase, however often it occurs. Only phrases that
-share a trigger and bytes beside it with a different phrase are still undecided. Their suffixes are put into
-corpus order, of which just the ties over the first ``length`` bytes matter, and each tie's
-smallest document decides. Both orders are built in hash ranges, one for each task.
+share a trigger and bytes beside it with a different phrase are still undecided. Each of their
+strings of ``length`` bytes is hashed, and sorting brings equal hashes together; the smallest
+document with a hash keeps the string. No suffix array is built, as only equality over
+``length`` bytes matters. The sorting is done in hash ranges, one for each task.
 """
 
 from __future__ import annotations
