@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import packing, passages, personal_data, pieces, quality, simhash, toxicity, urls, vector_search
+from tillstar.llm import licences, packing, passages, personal_data, pieces, quality, simhash, toxicity, urls, vector_search
 
 URL_RULES = [
     ("allow", "com/"),
@@ -97,3 +97,12 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
         "doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences of every document: plain mentions with their places, and all that notices tell."""
+    found = licences.scan_licences(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+        F.array_join("mentioned", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
