@@ -30,6 +30,7 @@ from tillstar.plans.script import run_script
 from tillstar.session import apply_recommended_conf, shared_folder
 from tillstar.sources import jdbc
 from tillstar.sources.feeds import (
+    feed_state,
     read_feeds,
     stage_customers,
     stage_products,
@@ -37,8 +38,8 @@ from tillstar.sources.feeds import (
 )
 from tillstar.sources.warehouse import Warehouse
 
-# Warehouses loaded in this process, by purpose and feed folder.
-_LOADED: dict[str, Warehouse] = {}
+# Warehouses opened in this process, each with the state of the feed folder that it was loaded from.
+_LOADED: dict[str, tuple[Warehouse, tuple]] = {}
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -50,21 +51,27 @@ def database_name(purpose: str, feeds_dir: str) -> str:
     return f"tillstar_{purpose}_{digest}"
 
 
-def _fresh_load(spark: SparkSession, feeds_dir: str, purpose: str) -> Warehouse:
-    apply_recommended_conf(spark)
-    db = database_name(purpose, feeds_dir)
-    wh = batch_load.warehouse_batch_load(spark, read_feeds(spark, feeds_dir), warehouse_root(spark), db, source=feeds_dir)
-    _LOADED[db] = wh
-    return wh
+def _remember(spark: SparkSession, feeds_dir: str, purpose: str, warehouse: Warehouse) -> Warehouse:
+    _LOADED[database_name(purpose, feeds_dir)] = warehouse, feed_state(spark, feeds_dir)
+    return warehouse
+
+
+def _known(spark: SparkSession, feeds_dir: str, purpose: str) -> Warehouse | None:
+    """The warehouse opened earlier in this process, unless the feed files changed since."""
+    warehouse, state = _LOADED.get(database_name(purpose, feeds_dir), (None, None))
+    if warehouse is not None and warehouse.spark is spark and state == feed_state(spark, feeds_dir) and warehouse.exists():
+        return warehouse
+    return None
 
 
 def loaded_star(spark: SparkSession, feeds_dir: str) -> Warehouse:
-    """The shared warehouse loaded from ``feeds_dir`` (loaded on first use in this process)."""
-    wh = _LOADED.get(database_name("star", feeds_dir))
-    if wh is not None and wh.spark is spark and wh.exists():
-        apply_recommended_conf(spark)
-        return wh
-    return _fresh_load(spark, feeds_dir, "star")
+    """The shared warehouse of ``feeds_dir``, loaded only if no session has stored one from these feeds."""
+    apply_recommended_conf(spark)
+    warehouse = _known(spark, feeds_dir, "star")
+    if warehouse is None:
+        found, _ = batch_load.open_or_load(spark, read_feeds(spark, feeds_dir), warehouse_root(spark), database_name("star", feeds_dir))
+        warehouse = _remember(spark, feeds_dir, "star", found)
+    return warehouse
 
 
 # Tables a job that continues after the batch load needs from it.
@@ -83,28 +90,24 @@ LOADED_TABLES = (
 
 
 def copy_of_star(spark: SparkSession, feeds_dir: str, purpose: str) -> Warehouse:
-    """A new warehouse holding a copy of the loaded star's tables.
+    """A new warehouse that starts with the loaded star's tables.
 
     Jobs that change the warehouse after the load (replacing or emptying the fact) work
-    on such a copy, so the shared star stays as loaded. Copying stored Parquet is far
-    cheaper than repeating the parse, checks and quarantine.
+    on it, so the shared star stays as loaded. No table is copied.
     """
     source = loaded_star(spark, feeds_dir)
-    wh = Warehouse.reset(spark, warehouse_root(spark), database_name(purpose, feeds_dir))
-    wh.write_all({table: source.table(table) for table in LOADED_TABLES})
+    wh = Warehouse.new(spark, warehouse_root(spark), database_name(purpose, feeds_dir))
+    wh.borrow(source, LOADED_TABLES)
     return wh
 
 
 def enriched_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """A warehouse whose sales table was replaced by the enrichment batch (shared per process)."""
-    db = database_name("enriched", feeds_dir)
-    wh = _LOADED.get(db)
-    if wh is not None and wh.spark is spark and wh.exists():
-        apply_recommended_conf(spark)
-        return wh
-    wh = _enrichment_batch(copy_of_star(spark, feeds_dir, "enriched"))
-    _LOADED[db] = wh
-    return wh
+    apply_recommended_conf(spark)
+    warehouse = _known(spark, feeds_dir, "enriched")
+    if warehouse is None:
+        warehouse = _remember(spark, feeds_dir, "enriched", _enrichment_batch(copy_of_star(spark, feeds_dir, "enriched")))
+    return warehouse
 
 
 # -- dimensions and checks straight from the feeds ----------------------------------------
@@ -171,7 +174,9 @@ def check_column_rules(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # -- the batch load ----------------------------------------------------------------------
 def warehouse_batch_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Run the batch load into the shared star and return the sales fact it wrote."""
-    return _fresh_load(spark, feeds_dir, "star").table("sales")
+    apply_recommended_conf(spark)
+    wh = batch_load.warehouse_batch_load(spark, read_feeds(spark, feeds_dir), warehouse_root(spark), database_name("star", feeds_dir))
+    return _remember(spark, feeds_dir, "star", wh).table("sales")
 
 
 def warehouse_batch_load_strict(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -179,7 +184,7 @@ def warehouse_batch_load_strict(spark: SparkSession, feeds_dir: str) -> DataFram
     apply_recommended_conf(spark)
     db = database_name("strict", feeds_dir)
     wh, violations = batch_load.warehouse_batch_load_strict(
-        spark, read_feeds(spark, feeds_dir), warehouse_root(spark), db, source=feeds_dir
+        spark, read_feeds(spark, feeds_dir), warehouse_root(spark), db
     )
     return violations
 
@@ -199,19 +204,19 @@ def warehouse_preview(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return batch_load.preview(loaded_star(spark, feeds_dir))
 
 
-def warehouse_reset(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Reset a warehouse and list the eight declared tables' columns."""
+def warehouse_reset(spark: SparkSession, feeds_dir: str, purpose: str = "star") -> DataFrame:
+    """Drop the warehouse that any session loaded from ``feeds_dir``; list the columns of the eight empty tables."""
     apply_recommended_conf(spark)
-    wh = Warehouse.reset(spark, warehouse_root(spark), database_name("reset", feeds_dir))
-    return wh.declare_tables()
+    database = database_name(purpose, feeds_dir)
+    _LOADED.pop(database, None)
+    return batch_load.reset_warehouse(spark, warehouse_root(spark), database)
 
 
 def sales_table_reset(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Replace a loaded warehouse's sales with an empty wide fact; list its columns."""
     wh = copy_of_star(spark, feeds_dir, "salesreset")
-    sales = wh.reset_sales()
-    listing = wh.schema_listing(["sales"]).where(F.col("table_name") == "sales")
-    return listing.select("position", "column_name", "data_type", F.lit(sales.count()).cast("bigint").alias("row_count"))
+    wh.reset_sales()
+    return wh.schema_listing(["sales"]).drop("table_name")
 
 
 # -- reports over the star ------------------------------------------------------------------
@@ -266,10 +271,7 @@ def revenue_spikes_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def store_quarterly_sales_view(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Publish the quarterly store sales view in the warehouse and read it back."""
-    wh = loaded_star(spark, feeds_dir)
-    return wh.replace_view(
-        "region_store_quarterly_sales", reports.STORE_QUARTERLY_SALES_VIEW.format(db=wh.database)
-    )
+    return reports.publish_quarterly_view(loaded_star(spark, feeds_dir))
 
 
 def report_total_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -338,7 +340,7 @@ def jdbc_master_data_read(spark: SparkSession, feeds_dir: str, url: str | None =
     """
     url = url or jdbc.in_process_url(spark, database_name("jdbc", feeds_dir))
     products = loaded_star(spark, feeds_dir).table("products")
-    jdbc.write_table(products, url, "products", key="product_id")
+    jdbc.replace_tables(spark, url, [jdbc.Table("products", products, "product_id")])
     return jdbc.read_ranges(
         spark,
         url,
@@ -354,7 +356,7 @@ def jdbc_sales_write(spark: SparkSession, feeds_dir: str, url: str | None = None
     """Replace the JDBC table ``sales`` with the enriched rows and read it back."""
     url = url or jdbc.in_process_url(spark, database_name("jdbc", feeds_dir))
     enriched = _enrich(*_lines_and_dims(spark, feeds_dir))
-    jdbc.write_table(enriched, url, "sales", key="order_id")
+    jdbc.replace_tables(spark, url, [jdbc.Table("sales", enriched, "order_id")])
     return jdbc.read_ranges(
         spark,
         url,
@@ -364,3 +366,18 @@ def jdbc_sales_write(spark: SparkSession, feeds_dir: str, url: str | None = None
         num_partitions=ranges,
         schema=enriched.schema,
     )
+
+
+def jdbc_star_publish(spark: SparkSession, feeds_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the loaded star over JDBC with its primary and foreign keys; list the keys that the database reports."""
+    url = url or jdbc.in_process_url(spark, database_name("jdbcstar", feeds_dir))
+    star = loaded_star(spark, feeds_dir).star()
+    tables = [
+        jdbc.Table("stores", star.stores, "store_id"),
+        jdbc.Table("suppliers", star.suppliers, "supplier_id"),
+        jdbc.Table("products", star.products, "product_id", {"supplier_id": "suppliers", "store_id": "stores"}),
+        jdbc.Table("customers", star.customers, "customer_id"),
+        jdbc.Table("sales", star.sales, "order_id", {"customer_id": "customers", "product_id": "products", "store_id": "stores"}),
+    ]
+    jdbc.replace_tables(spark, url, tables)
+    return jdbc.key_report(spark, url, [t.name for t in tables])

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.cleansing import to_money
 
 
+def sale_total() -> Column:
+    """The total of a checked sale from its ``amount``; 0 for a sale without a product."""
+    return F.when(F.col("product_id").isNull(), F.lit(0).cast("decimal(10,2)")).otherwise(to_money("amount"))
+
+
 def priced_sales(transaction_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines of known customers left-joined to every product row with their product id.
 

@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.cleansing import money_overflows, name_too_long, to_money
+from tillstar.functions.cleansing import money_overflows, name_too_long
+from tillstar.operators.facts import sale_total
 
 # Reasons a row is kept out of the warehouse, in the order they are tested.
 REPEATED_KEY = "repeated_key"
@@ -79,10 +80,11 @@ def check_primary_keys(stores, suppliers, products, customers, transactions) ->
 # -- foreign keys ----------------------------------------------------------------------
 def reference_violations(label: str, child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Non-null references of ``child.column`` with no parent row, counted per value."""
-    parents = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    missing = child.distinct().where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+    parents = parent.select(F.col(parent_key).alias(column))
+    missing = child.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
     return (
-        missing.groupBy(F.col(column).cast("bigint").alias("ref_value"))
+        missing.distinct()
+        .groupBy(F.col(column).cast("bigint").alias("ref_value"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(label).alias("relationship"), "ref_value", "n_rows")
     )
@@ -269,7 +271,6 @@ def screen_transactions(staged: DataFrame, kept_customers: DataFrame, kept_produ
 def fact_from_screened(screened_transactions: Screened) -> DataFrame:
     """Narrow fact rows from the kept transactions: total 0 (and no store) for a NULL product."""
     kept = screened_transactions.kept()
-    total = F.when(F.col("product_id").isNull(), F.lit(0).cast("decimal(10,2)")).otherwise(to_money("amount"))
     return kept.select(
         "order_id",
         "order_date",
@@ -277,5 +278,5 @@ def fact_from_screened(screened_transactions: Screened) -> DataFrame:
         "product_id",
         "store_id",
         "quantity",
-        total.cast("decimal(10,2)").alias("total_sale"),
+        sale_total().alias("total_sale"),
     )

@@ -2,13 +2,14 @@
 
 Steps, each a Spark job writing a table of the warehouse database:
 
-1. reset the warehouse (a new run folder; earlier runs' files are never touched);
+1. empty the warehouse's database (tables of earlier loads keep their files);
 2. write the three staging tables (customers as delivered, products space-trimmed,
    transaction lines parsed, one row per landed line);
 3. check keys, references and column rules over the tables as built, and write them;
-4. screen dimensions and transactions and write the quarantine with a reason per row;
-5. write the kept stores, suppliers, products and customers;
-6. write the sales fact from the kept transactions of kept customers.
+4. screen the dimensions and write the kept stores, suppliers, products and customers;
+5. screen the transactions once and write them with a reason for each row left out;
+6. write the quarantine and the sales fact from the screened rows;
+7. mark the load as finished, with a checksum of the feeds that it came from.
 
 Later steps read the tables written by earlier ones, so each step's plan starts from
 stored Parquet rather than re-running the lineage of the steps before it.
@@ -17,6 +18,7 @@ stored Parquet rather than re-running the lineage of the steps before it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 from tillstar.operators.dimensions import build_customers, build_products, build_stores, build_suppliers
 from tillstar.operators.facts import build_sales_fact, priced_sales
 from tillstar.operators.quality import (
+    Screened,
+    ScreenedDimensions,
     check_column_rules,
     check_foreign_keys,
     check_primary_keys,
@@ -32,11 +36,10 @@ from tillstar.operators.quality import (
     screen_transactions,
 )
 from tillstar.schema import STAGED_TRANSACTION_COLUMNS
-from tillstar.sources.feeds import Feeds, stage_customers, stage_products, stage_transaction_lines, staged_rows
+from tillstar.sources.feeds import Feeds, fingerprint, stage_customers, stage_products, stage_transaction_lines, staged_rows
 from tillstar.sources.warehouse import Warehouse
 
 QUARANTINE_COLUMNS = ["table_name", "key_value", "reason", "n_rows"]
-LOADED_MARK = "tillstar.loaded_from"
 
 
 @dataclass(frozen=True)
@@ -72,21 +75,26 @@ class Plan:
     sales: DataFrame
 
 
+def screen(built: Built) -> ScreenedDimensions:
+    return screen_dimensions(built.stores, built.suppliers, built.products, built.customers)
+
+
+def quarantine_of(screened: list[Screened]) -> DataFrame:
+    """The quarantined rows of several tables, counted per key and reason."""
+    return reduce(DataFrame.unionByName, [s.quarantined() for s in screened]).select(*QUARANTINE_COLUMNS)
+
+
 def plan_load(built: Built) -> Plan:
     """Screen dimensions (parents first), then the transactions of kept customers."""
-    dims = screen_dimensions(built.stores, built.suppliers, built.products, built.customers)
+    dims = screen(built)
     kept_customers = dims.customers.kept()
     kept_products = dims.products.kept()
     tx = screen_transactions(built.transactions, kept_customers, kept_products)
-    quarantine = None
-    for screened in [*dims.all(), tx]:
-        q = screened.quarantined()
-        quarantine = q if quarantine is None else quarantine.unionByName(q)
     return Plan(
-        quarantine=quarantine.select(*QUARANTINE_COLUMNS),
+        quarantine=quarantine_of([*dims.all(), tx]),
         stores=dims.stores.kept(),
         suppliers=dims.suppliers.kept(),
-        products=kept_products.drop("_store_kept", "_supplier_kept"),
+        products=kept_products,
         customers=kept_customers,
         sales=fact_from_screened(tx),
     )
@@ -139,49 +147,50 @@ def check_tables(warehouse: Warehouse, built: Built) -> dict[str, DataFrame]:
 
 
 def warehouse_batch_load(
-    spark: SparkSession,
-    feeds: Feeds,
-    root: str,
-    database: str,
-    with_checks: bool = True,
-    source: str = "",
-    reset: bool = True,
+    spark: SparkSession, feeds: Feeds, root: str, database: str, with_checks: bool = True, source: str | None = None
 ) -> Warehouse:
     """Run the whole load into ``database`` and return the warehouse.
 
-    With ``reset`` the database is first recreated in a new run folder under ``root``
-    with its eight declared tables; without it, the database must already exist.
+    What an earlier load stored stays in force until this one is complete. ``source`` is the feeds'
+    fingerprint, where the caller already has it.
     """
-    if reset:
-        warehouse = Warehouse.reset(spark, root, database)
-        warehouse.declare_tables()
-    else:
-        warehouse = Warehouse(spark, database)
+    warehouse = Warehouse.new(spark, root, database)
+    warehouse.declare_tables()
     write_staging(warehouse, feeds)
     built = build_all(
         warehouse.table("staging_customers"),
         warehouse.table("staging_products"),
         warehouse.table("transaction_lines"),
     )
-    plan = plan_load(built)
-    # Checks, quarantine and kept dimensions all read only the staging tables, so they
-    # are written as concurrent jobs.
+    dims = screen(built)
+    # Checks and kept dimensions read only the staging tables, so they are written as concurrent jobs.
     independent = check_tables(warehouse, built) if with_checks else {}
-    independent["quarantine"] = plan.quarantine
-    for name in ("stores", "suppliers", "products", "customers"):
-        independent[name] = getattr(plan, name)
+    independent |= {s.table_name: s.kept() for s in dims.all()}
     warehouse.write_all(independent)
-    # The fact is planned again over the stored dimensions, so its joins start from
-    # small written tables instead of re-running the screening of every dimension.
-    kept = warehouse.table("customers"), warehouse.table("products")
-    tx = screen_transactions(built.transactions, *kept)
-    warehouse.write("sales", fact_from_screened(tx))
-    warehouse.mark(LOADED_MARK, source or "feeds")
+    # Transactions are screened over the stored dimensions, once for both the quarantine and the fact.
+    tx = screen_transactions(built.transactions, warehouse.table("customers"), warehouse.table("products"))
+    stored = Screened(tx.table_name, tx.key, warehouse.write("screened_transactions", tx.rows))
+    warehouse.write_all({"quarantine": quarantine_of([*dims.all(), stored]), "sales": fact_from_screened(stored)})
+    warehouse.mark(source or fingerprint(feeds))
     return warehouse
 
 
+def open_or_load(spark: SparkSession, feeds: Feeds, root: str, database: str) -> tuple[Warehouse, bool]:
+    """The stored warehouse if it comes from exactly these feeds, else a new load, and whether it was loaded now."""
+    source = fingerprint(feeds)
+    warehouse = Warehouse.stored(spark, root, database, source)
+    if warehouse is not None:
+        return warehouse, False
+    return warehouse_batch_load(spark, feeds, root, database, source=source), True
+
+
+def reset_warehouse(spark: SparkSession, root: str, database: str) -> DataFrame:
+    """Drop the warehouse with everything in it, recreate it with its eight tables, and list their columns."""
+    return Warehouse.reset(spark, root, database).declare_tables()
+
+
 def warehouse_batch_load_strict(
-    spark: SparkSession, feeds: Feeds, root: str, database: str, source: str = ""
+    spark: SparkSession, feeds: Feeds, root: str, database: str
 ) -> tuple[Warehouse | None, DataFrame]:
     """Load only when nothing would be quarantined.
 
@@ -192,7 +201,7 @@ def warehouse_batch_load_strict(
     violations = plan_from_feeds(feeds).quarantine
     if violations.limit(1).count() > 0:
         return None, violations
-    warehouse = warehouse_batch_load(spark, feeds, root, database, source=source)
+    warehouse = warehouse_batch_load(spark, feeds, root, database)
     return warehouse, warehouse.table("quarantine")
 
 

@@ -237,3 +237,18 @@ UNION ALL SELECT 'transactions', 'null_quantity', order_id, count(*) FROM staged
 UNION ALL SELECT 'transactions', 'total_overflow', order_id, count(*) FROM np WHERE abs(amount) > 99999999.99 GROUP BY 3
 """
 )
+
+# One row per order, taken from its valid line that arrived last.
+SALES_CORRECTIONS_SQL = (
+    WAREHOUSE_LOAD_CTES
+    + """
+SELECT order_id, order_date, customer_id, product_id, store_id, quantity, total_sale, received_at FROM (
+    SELECT l.*, p.store_id, CAST(CASE WHEN l.product_id IS NULL THEN 0 ELSE l.quantity * p.product_price END AS DECIMAL(10,2)) AS total_sale,
+        row_number() OVER (PARTITION BY l.order_id ORDER BY l.received_at DESC, l.feed_file DESC, l.line_no DESC) AS version
+    FROM parsed l LEFT JOIN products p ON l.product_id = p.product_id
+    WHERE l.order_id IS NOT NULL AND l.order_date IS NOT NULL AND l.quantity IS NOT NULL
+      AND l.customer_id IN (SELECT customer_id FROM customers)
+      AND (l.product_id IS NULL OR (p.product_id IS NOT NULL AND abs(l.quantity * p.product_price) <= 99999999.99))
+) WHERE version = 1
+"""
+)

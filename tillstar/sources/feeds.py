@@ -7,9 +7,11 @@ product row is kept, and transaction lines are only reduced to one row per lande
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.cleansing import parse_order_date, trim_to_null
 from tillstar.schema import LINE_KEY, STAGED_TRANSACTION_COLUMNS
@@ -38,6 +40,32 @@ def read_feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
     )
 
 
+def feed_state(spark: SparkSession, feeds_dir: str) -> tuple:
+    """Size, number of files and time of change of every feed, told by its folder alone."""
+    state = []
+    for name in FEED_TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{feeds_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        total = files.getContentSummary(path)
+        state.append((total.getLength(), total.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
+def fingerprint(feeds: Feeds) -> str:
+    """A checksum of all rows of the feeds, the same whatever their order and files.
+
+    Two sums of row hashes tell repeated rows apart from missing ones. Columns count with their
+    names, and a null differs from a missing value beside it.
+    """
+    parts = []
+    for table in (feeds.customers, feeds.products, feeds.transactions):
+        columns = sorted(table.columns)
+        cells = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+        sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(20,0)")) for seed in (1, 2)]
+        parts.append([columns, *table.agg(F.count("*"), *sums).first()])
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
+
+
 def stage_customers(customer_feed: DataFrame) -> DataFrame:
     """Staging customers: the delivered rows, untrimmed (names pass through as typed)."""
     return customer_feed.select("customer_id", "customer_name", "gender")
@@ -76,11 +104,11 @@ def stage_transaction_lines(transaction_feed: DataFrame) -> DataFrame:
     """One parsed row per landed line: each (feed_file, line_no) once.
 
     Lines that landed twice are identical in every column, so removing exact copies
-    gives one row per line. ``distinct`` groups on the columns themselves and runs as a
+    gives one row per line, also without the sixth field, whose long notes are not shuffled. ``distinct`` groups on the columns themselves and runs as a
     hash aggregate; keeping the first row per key would need a slower sort aggregate
     for the text columns.
     """
-    return parse_transaction_lines(transaction_feed.distinct())
+    return parse_transaction_lines(transaction_feed.drop("extra").distinct())
 
 
 def staged_rows(transaction_lines: DataFrame) -> DataFrame:

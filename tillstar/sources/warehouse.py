@@ -1,25 +1,35 @@
-"""The warehouse: a catalog database of Parquet tables.
+"""The warehouse: a catalog database of Parquet tables that outlives the session.
 
-Each reset gives the database a fresh run folder under the caller's root, so a reset
-never deletes files written by an earlier run; within a run, tables are replaced with
-Spark's own overwrite. Tables are read back through the catalog, so every read lists
-the current files.
+Every table that is created or replaced gets a new folder below the warehouse's own, so nothing
+that another session may still read is ever written over. A finished load leaves a mark: one row
+with what it was loaded from and where its tables lie, written after all of them. Another session
+opens the latest mark; a load that was cut short has none and leaves the one before in force.
+
+Only folders made by this process are deleted, and only by ``reset``. Those of earlier processes
+are merely forgotten.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.schema import DECLARED_TABLES, WIDE_SALES, declared_schema
 
-# Databases this process created, with their run folders. Only these may be dropped.
-_CREATED: dict[str, str] = {}
+MARK = "number bigint, source string, tables map<string,string>"
+
+# Databases that this process created, each with the folders of its tables.
+_CREATED: dict[str, dict[str, str]] = {}
+# All table folders that this process made, by warehouse folder.
+_FOLDERS: dict[str, list[str]] = {}
+
 
 def _check_name(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
@@ -27,6 +37,11 @@ def _check_name(name: str) -> str:
     return name
 
 
+def _delete_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @dataclass(frozen=True)
 class Star:
     """The fact table and the four dimensions, as DataFrames."""
@@ -39,42 +54,77 @@ class Star:
 
 
 class Warehouse:
-    """A catalog database whose tables live in one run folder."""
+    """A catalog database whose tables and marks live in the folder ``root/database``."""
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
         self.database = _check_name(database)
+        self.folder = f"{root.rstrip('/')}/{database}"
 
     # -- lifecycle -------------------------------------------------------------------
+    def exists(self) -> bool:
+        return self.spark.catalog.databaseExists(self.database)
+
+    def _renew(self) -> None:
+        """Forget all tables and views of the database, whoever made them, and have it empty.
+
+        Tables are external, so only their entries go. A database of another process may hold a
+        managed table, whose files Spark would delete with it: that one its owner has to drop.
+        """
+        if self.database in _CREATED:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
+        elif self.exists():
+            entries = [t for t in self.spark.catalog.listTables(self.database) if not t.isTemporary]
+            managed = [t.name for t in entries if t.tableType == "MANAGED"]
+            if managed:
+                raise RuntimeError(f"{self.database} has managed tables of another process, drop them first: {', '.join(managed)}")
+            for t in entries:
+                self.spark.sql(f"DROP {'VIEW' if t.tableType == 'VIEW' else 'TABLE'} {self.database}.`{t.name}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.folder}/database-{uuid.uuid4().hex[:12]}'")
+        _CREATED[self.database] = {}
+
+    @classmethod
+    def new(cls, spark: SparkSession, root: str, database: str) -> "Warehouse":
+        """An empty database. What an earlier load stored stays in force until a new mark."""
+        warehouse = cls(spark, root, database)
+        warehouse._renew()
+        return warehouse
+
     @classmethod
     def reset(cls, spark: SparkSession, root: str, database: str) -> "Warehouse":
-        """Drop and recreate the database in a new run folder under ``root``.
+        """Drop the warehouse with all that any session left in it, and start it anew, empty.
 
-        Only a database this process created is dropped (its files were written by this
-        run). A database of the same name from elsewhere is left untouched and the reset
-        uses a fresh name instead; callers keep the returned warehouse.
+        No session can open what was stored before. Table folders made by this process are deleted;
+        those of earlier processes stay as files that nothing refers to.
         """
-        _check_name(database)
-        if spark.catalog.databaseExists(database):
-            if database in _CREATED:
-                spark.sql(f"DROP DATABASE {database} CASCADE")
-            else:
-                database = f"{database}_{uuid.uuid4().hex[:8]}"
-        location = f"{root.rstrip('/')}/{database}-{uuid.uuid4().hex[:12]}"
-        spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
-        _CREATED[database] = location
-        return cls(spark, database)
-
-    @property
-    def location(self) -> str:
-        return _CREATED.get(self.database, "")
+        warehouse = cls.new(spark, root, database)
+        warehouse.mark("")
+        for folder in _FOLDERS.pop(warehouse.folder, []):
+            _delete_folder(spark, folder)
+        return warehouse
 
-    def exists(self) -> bool:
-        return self.spark.catalog.databaseExists(self.database)
+    def mark(self, source: str) -> None:
+        """Record that the tables as they are now hold a whole load of ``source``; an empty one is none."""
+        row = Row(time.time_ns(), source, dict(_CREATED[self.database]))
+        self.spark.createDataFrame([row], MARK).coalesce(1).write.mode("append").parquet(f"{self.folder}/marks")
 
-    def mark(self, key: str, value: str) -> None:
-        """Record a property on the database (used to note a completed load)."""
-        self.spark.sql(f"ALTER DATABASE {self.database} SET DBPROPERTIES ('{key}' = '{value}')")
+    @classmethod
+    def stored(cls, spark: SparkSession, root: str, database: str, source: str) -> "Warehouse | None":
+        """The warehouse that the latest finished load left, if it was loaded from ``source``."""
+        warehouse = cls(spark, root, database)
+        try:
+            last = spark.read.schema(MARK).parquet(f"{warehouse.folder}/marks").orderBy(F.desc("number")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        if last is None or not source or last["source"] != source:
+            return None
+        if _CREATED.get(database) != last["tables"] or not warehouse.exists():
+            warehouse._renew()
+            for table, folder in last["tables"].items():
+                warehouse._register(table, folder)
+        return warehouse
 
     # -- tables ----------------------------------------------------------------------
     def name(self, table: str) -> str:
@@ -86,12 +136,33 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Create or replace a table with the rows of ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+    def new_folder(self, table: str) -> str:
+        """A folder of its own for the next version of ``table``."""
+        folder = f"{self.folder}/{_check_name(table)}-{uuid.uuid4().hex[:12]}"
+        _FOLDERS.setdefault(self.folder, []).append(folder)
+        return folder
+
+    def _register(self, table: str, folder: str) -> None:
+        self.spark.catalog.createTable(self.name(table), path=folder, source="parquet")
+        _CREATED.setdefault(self.database, {})[table] = folder
+
+    def borrow(self, other: "Warehouse", tables) -> None:
+        """Show tables of ``other`` here without copying them.
+
+        Replacing one here leaves the other warehouse alone; rows must not be appended to it.
+        """
+        for table in tables:
+            self._register(table, _CREATED[other.database][table])
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """Create or replace a table with the rows of ``df``, which may read the table itself, and return it.
+
+        The new rows are stored before the table's entry changes.
+        """
+        folder = self.new_folder(table)
+        df.write.parquet(folder)
+        self.drop(table)
+        self._register(table, folder)
         return self.table(table)
 
     def write_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> None:
@@ -112,11 +183,14 @@ class Warehouse:
 
     def create(self, table: str, df: DataFrame) -> DataFrame:
         """Create a new table; fails when it already exists."""
-        df.write.mode("errorifexists").format("parquet").saveAsTable(self.name(table))
-        return self.table(table)
+        if self.has(table):
+            raise ValueError(f"{self.name(table)} exists")
+        return self.write(table, df)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Append rows to an existing table, matching columns by name and keeping its schema."""
+        if _CREATED.get(self.database, {}).get(table) not in _FOLDERS.get(self.folder, []):
+            raise ValueError(f"{self.name(table)} belongs to another warehouse or an earlier load: write it anew first")
         target = self.table(table)
         df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns]).write.insertInto(
             self.name(table)
@@ -129,9 +203,20 @@ class Warehouse:
     def create_empty(self, table: str, schema) -> DataFrame:
         """Drop and recreate ``table`` empty with the given schema."""
         self.drop(table)
-        self.spark.catalog.createTable(self.name(table), schema=schema, source="parquet")
+        folder = self.new_folder(table)
+        self.spark.catalog.createTable(self.name(table), path=folder, schema=schema, source="parquet")
+        _CREATED.setdefault(self.database, {})[table] = folder
         return self.table(table)
 
+    def create_partitioned(self, table: str, columns: str, partition_by: list[str]) -> None:
+        """Create an empty partitioned table. Overwriting a partition replaces all partitions below it."""
+        folder = self.new_folder(table)
+        self.spark.sql(
+            f"CREATE TABLE {self.name(table)} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{folder}'"
+        )
+        _CREATED.setdefault(self.database, {})[table] = folder
+
     def reset_sales(self) -> DataFrame:
         """Replace the fact with an empty 12-column wide sales table; dimensions stay."""
         return self.create_empty("sales", WIDE_SALES)
@@ -157,11 +242,13 @@ class Warehouse:
         )
 
     def schema_listing(self, tables) -> DataFrame:
-        """One row per column of each table: table, position, column and Spark type."""
+        """One row per column of each table: table, position, column, Spark type and the table's row count."""
         rows = []
         for t in tables:
-            for pos, field in enumerate(self.table(t).schema.fields, start=1):
-                rows.append((t, pos, field.name, field.dataType.simpleString()))
+            table = self.table(t)
+            n_rows = table.count()
+            for pos, field in enumerate(table.schema.fields, start=1):
+                rows.append((t, pos, field.name, field.dataType.simpleString(), n_rows))
         return self.spark.createDataFrame(
-            rows, "table_name string, position int, column_name string, data_type string"
+            rows, "table_name string, position int, column_name string, data_type string, row_count bigint"
         )

@@ -142,11 +142,10 @@ def prepare_tables(warehouse: Warehouse) -> None:
     Overwriting a batch replaces all of its partitions, hence the static mode.
     """
     for name, schema in _TABLES.items():
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        warehouse.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {warehouse.name(name)} ({cols}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({', '.join(['batch', *_BUCKETS.get(name, [])])})"
-        )
+        if warehouse.has(name):
+            continue
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        warehouse.create_partitioned(name, columns, ["batch", *_BUCKETS.get(name, [])])
 
 
 def read_landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
