@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -103,7 +102,7 @@ def test_numbers_with_tabs_or_line_ends_are_no_numbers(spark):
     assert [r[2] for r in got] == [12, 12, None, None, None, 7]
 
 
-def test_a_ratio_beyond_the_range_is_an_error(spark):
-    df = spark.createDataFrame([(Decimal("99999999999999.00"), Decimal("0.01"))], "a decimal(20,2), b decimal(20,2)")
-    with pytest.raises(Exception, match="more than 18 digits"):
-        df.select(round_ratio("a", "b", 6)).collect()
+def test_very_large_ratios_are_exact(spark):
+    df = spark.createDataFrame([(Decimal("123456789012345678.91"), Decimal("0.07")), (Decimal("-99999999999999.99"), Decimal("0.01")), (Decimal("1.00"), Decimal("0.00"))], "a decimal(20,2), b decimal(20,2)")
+    got = [r[0] for r in df.select(round_ratio("a", "b", 4)).collect()]
+    assert got == [Decimal("1763668414462081127.2857"), Decimal("-9999999999999999.0000"), None]

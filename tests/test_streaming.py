@@ -17,7 +17,7 @@ from tests.feeds import GOLDEN_CUSTOMERS, GOLDEN_PRODUCTS, transaction_rows, wri
 from tillstar.plans import batch_load
 from tillstar.schema import TRANSACTION_FEED
 from tillstar.sources.feeds import read_feeds
-from tillstar.streaming import replay, sales_stream
+from tillstar.streaming import replay, sales_stream, totals
 
 T = dt.datetime(2021, 3, 1, 9, 0, 0)
 
@@ -193,3 +193,39 @@ def test_replay_after_master_update(spark, warehouse):
     still_open = {(r["feed_file"], r["line_no"]) for r in sales_stream.stream_rejects(wh).collect()}
     assert ("f2", 4) not in still_open  # moved into the fact
     assert ("f2", 5) in still_open and ("f2", 2) in still_open  # later lines of stored orders stay
+
+
+def test_totals_survive_restarts_and_replays(spark, warehouse):
+    wh, lines, root = warehouse
+    sales_stream.prepare_tables(wh)
+    first, second = (spark.createDataFrame(part, TRANSACTION_FEED) for part in (lines[: len(FIRST_FILE)], lines[len(FIRST_FILE) :]))
+
+    def update(before=None):
+        totals.settle(wh, before)
+        totals.start_totals_stream(wh, f"{root}/totals").awaitTermination()
+        return {tuple(r)[:3]: r.total_sales for r in totals.store_totals(wh).collect()}
+
+    products = wh.table("products")
+    sales_stream.process_batch(wh, first, sales_stream.stream_batch_label(0))
+    # The first batch may still run again, here with other products, so it does not count yet.
+    assert update(before=sales_stream.stream_batch_label(0)) == {}
+    wh.write("products", products.where("product_id <> 10"))
+    sales_stream.process_batch(wh, first, sales_stream.stream_batch_label(0))
+    wh.write("products", products)
+    sales_stream.process_batch(wh, second, sales_stream.stream_batch_label(1))
+    stored = sales_stream.quarterly_totals(sales_stream.stream_fact(wh)).collect()
+    expected = {tuple(r)[:3]: r.total_sales for r in stored}
+    assert update() == update() == expected and expected
+
+
+def test_lookups_read_only_the_days_and_ranges_of_the_batch(spark, warehouse):
+    wh, lines, _ = warehouse
+    sales_stream.prepare_tables(wh)
+    for day in range(5):
+        rows = [(*r[:8], r[8] + dt.timedelta(days=day)) for r in _lines([(day * 10**6 + 1, "2019-01-05 10:00:00", 10, 2, 1, "x")], f"f{day}", 0)]
+        sales_stream.process_batch(wh, spark.createDataFrame(rows, TRANSACTION_FEED), sales_stream.stream_batch_label(day))
+    days, ranges = sales_stream.touched_parts(spark.createDataFrame(rows, TRANSACTION_FEED))
+    for lookup in (sales_stream.decided_lines(wh, days, "none"), sales_stream.stored_order_ids(wh, ranges, "none")):
+        assert lookup.count() == 1
+        scan = lookup._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(batch" in scan and ("arrival_day" in scan or "order_bucket" in scan)

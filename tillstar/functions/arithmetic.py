@@ -3,8 +3,7 @@
 Spark divides decimals at a bounded scale and rounds there; rounding that quotient a
 second time (for example to 4 places) can differ from rounding the exact ratio once.
 These helpers compute the quotient with integer arithmetic in DECIMAL(38,0), so the
-only rounding is the requested one. Overflow of DECIMAL(38,0) raises in ANSI mode; the
-integral division's BIGINT result is guarded so it can never wrap.
+only rounding is the requested one. Overflow of DECIMAL(38,0) raises in ANSI mode.
 """
 
 from __future__ import annotations
@@ -26,9 +25,8 @@ def _units(c, input_scale: int) -> Column:
     return (_col(c) * F.lit(10**input_scale)).cast(WIDE)
 
 
-# Integral division of decimals returns BIGINT; larger quotients would not fit, so such
-# ratios raise an error instead of giving a wrong or missing result.
-MAX_QUOTIENT = 1e18
+# Integral division of decimals returns BIGINT, so a quotient is found in two parts: multiples of this, and the rest.
+PART = 10**12
 
 
 def round_ratio(numerator, denominator, scale: int, input_scale: int = 2) -> Column:
@@ -42,10 +40,11 @@ def round_ratio(numerator, denominator, scale: int, input_scale: int = 2) -> Col
     n = _units(numerator, input_scale) * F.lit(10**scale).cast(WIDE)
     d = _units(denominator, input_scale)
     top, bottom = F.abs(n) * 2 + F.abs(d), F.abs(d) * 2
-    fits = F.abs(n.cast("double")) < F.abs(d.cast("double")) * F.lit(MAX_QUOTIENT)
-    empty = n.isNull() | d.isNull() | (d == 0)
-    too_large = F.raise_error(F.lit("the ratio has more than 18 digits")).cast("bigint")
-    q = F.when(~empty, F.when(fits, F.call_function("div", top, bottom)).otherwise(too_large)).cast(WIDE)
+    divisor = F.nullif(bottom, F.lit(0).cast(WIDE))
+    large = (divisor * F.lit(PART).cast(WIDE)).cast(WIDE)
+    high = F.call_function("div", top, large).cast(WIDE)
+    low = F.call_function("div", (top - high * large).cast(WIDE), divisor).cast(WIDE)
+    q = (high * F.lit(PART).cast(WIDE) + low).cast(WIDE)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     step = F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({scale + 1},{scale})")
     value = (signed * step).cast(f"decimal(38,{scale})")

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import affinity, reports
+from tillstar.operators import affinity, customers, forecast, reconciliation, reports
 from tillstar.operators.enrichment import (
     enrich_transactions as _enrich,
     enrichment_summary as _summary,
@@ -278,6 +278,22 @@ def report_total_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFram
     return reports.report_totals(loaded_star(spark, feeds_dir).star())
 
 
+def customer_cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How many customers of each starting month keep buying, and what they spend."""
+    return customers.cohort_retention(loaded_star(spark, feeds_dir).table("sales"))
+
+
+def store_revenue_forecast(spark: SparkSession, feeds_dir: str, start: str = "2020-07") -> DataFrame:
+    """Each store's monthly revenue for half a year from ``start``, as forecast and as sold."""
+    return forecast.store_revenue_forecast(loaded_star(spark, feeds_dir).table("sales"), start)
+
+
+def load_quarantine_cascade(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What each quarantined store takes with it: its products and their sales."""
+    wh, built = _staged_star(spark, feeds_dir)
+    return reconciliation.quarantine_cascade(wh.table("quarantine"), built.products, wh.table("screened_transactions"))
+
+
 # -- enrichment -------------------------------------------------------------------------------
 def _lines_and_dims(spark: SparkSession, feeds_dir: str):
     wh = loaded_star(spark, feeds_dir)

@@ -88,7 +88,9 @@ def merge_lines(warehouse: Warehouse, lines: DataFrame, width: int = 1_000_000)
     versions = latest_versions(valid_versions(lines, warehouse.table("customers"), warehouse.table("products")))
     arrived = versions.withColumn("order_range", F.floor(F.col("order_id") / width).cast("bigint")).checkpoint()
     touched = arrived.select("order_range").distinct()
-    before = _stored(warehouse).join(touched, "order_range", "left_semi").select(*arrived.columns)
+    # Running ids give one number for each ``width`` of them.
+    ranges = [r.order_range for r in touched.collect()]
+    before = _stored(warehouse).where(F.col("order_range").isin(ranges)).select(*arrived.columns)
     number = time.time_ns()
     merged = latest_versions(before.union(arrived)).repartition("order_range").select(*SALES_COLUMNS, *VERSION, "order_range")
     warehouse.spark.sql(f"INSERT INTO {warehouse.name(FACT)} PARTITION (merge = {number}, order_range) SELECT * FROM {{merged}}", merged=merged)

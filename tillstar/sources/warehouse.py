@@ -123,7 +123,7 @@ class Warehouse:
         if _CREATED.get(database) != last["tables"] or not warehouse.exists():
             warehouse._renew()
             for table, folder in last["tables"].items():
-                warehouse._register(table, folder)
+                warehouse.register(table, folder)
         return warehouse
 
     # -- tables ----------------------------------------------------------------------
@@ -142,17 +142,22 @@ class Warehouse:
         _FOLDERS.setdefault(self.folder, []).append(folder)
         return folder
 
-    def _register(self, table: str, folder: str) -> None:
+    def register(self, table: str, folder: str) -> None:
+        """Show the Parquet files of ``folder`` as a table."""
         self.spark.catalog.createTable(self.name(table), path=folder, source="parquet")
         _CREATED.setdefault(self.database, {})[table] = folder
 
+    def table_folder(self, table: str) -> str:
+        """Where the table's files lie."""
+        return _CREATED[self.database][table]
+
     def borrow(self, other: "Warehouse", tables) -> None:
         """Show tables of ``other`` here without copying them.
 
         Replacing one here leaves the other warehouse alone; rows must not be appended to it.
         """
         for table in tables:
-            self._register(table, _CREATED[other.database][table])
+            self.register(table, other.table_folder(table))
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Create or replace a table with the rows of ``df``, which may read the table itself, and return it.
@@ -162,7 +167,7 @@ class Warehouse:
         folder = self.new_folder(table)
         df.write.parquet(folder)
         self.drop(table)
-        self._register(table, folder)
+        self.register(table, folder)
         return self.table(table)
 
     def write_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> None:

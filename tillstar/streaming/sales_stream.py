@@ -22,9 +22,9 @@ are grouped into batches. Lines are accepted however old their order date is; th
 is no watermark and nothing is dropped for lateness.
 
 Lookups never scan the fact. Two small index tables record what earlier batches
-decided: stored order ids partitioned by (batch, order-id range bucket) and decided lines
-partitioned by (batch, hash bucket of the landing file). A batch reads only the buckets
-its own lines fall into, so the lookup grows with the batch, not with the fact.
+decided: stored order ids by range of ids, and decided lines by day of arrival (a line that
+landed twice has the same arrival time). A batch reads only the ranges and days of its own
+lines, so the lookup grows with the batch, not with the fact.
 """
 
 from __future__ import annotations
@@ -59,12 +59,6 @@ LINE_INDEX = "stream_line_index"
 # Width of an order-id range bucket of the order index. Order ids grow over time, so a
 # batch's ids fall into few buckets; any other order is still correct, only less pruned.
 ORDER_BUCKET_WIDTH = 1_000_000
-# Hash buckets of landing files in the line index.
-LINE_BUCKETS = 64
-# Largest number of order-id buckets listed as literal partition filters; beyond it the
-# lookup falls back to a semi-join.
-PRUNE_LIST_LIMIT = 10_000
-
 ARRIVAL_ORDER = ["received_at", "feed_file", "line_no"]
 
 LINEAGE = [
@@ -114,7 +108,7 @@ LINE_INDEX_SCHEMA = T.StructType(
     [
         T.StructField("line_no", T.IntegerType()),
         T.StructField("feed_file", T.StringType()),
-        T.StructField("line_bucket", T.IntegerType()),
+        T.StructField("arrival_day", T.DateType()),
         BATCH,
     ]
 )
@@ -129,7 +123,7 @@ _TABLES = {
     LINE_INDEX: LINE_INDEX_SCHEMA,
 }
 
-_BUCKETS = {ORDER_INDEX: ["order_bucket"], LINE_INDEX: ["line_bucket"]}
+_BUCKETS = {ORDER_INDEX: ["order_bucket"], LINE_INDEX: ["arrival_day"]}
 
 
 def stream_batch_label(batch_id: int) -> str:
@@ -151,6 +145,7 @@ def prepare_tables(warehouse: Warehouse) -> None:
 def read_landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed transaction files (Parquet with the feed's columns) as a stream, oldest first."""
     reader = spark.readStream.schema(TRANSACTION_FEED).option("latestFirst", "false").option("maxFileAge", ANY_AGE)
+    reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
@@ -159,6 +154,8 @@ def read_landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigg
 def write_batch(warehouse: Warehouse, table: str, df: DataFrame, label: str) -> None:
     """Replace all that ``table`` holds of batch ``label`` by ``df``, which may be empty."""
     target = warehouse.table(table)
+    # One file for each range or day, not one from every task.
+    df = df.repartition(*_BUCKETS[table]) if table in _BUCKETS else df
     rows = df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns if c != "batch"])
     partition = ", ".join([f"batch = '{label}'", *_BUCKETS.get(table, [])])
     rows.sparkSession.sql(
@@ -170,43 +167,25 @@ def order_bucket(order_id) -> F.Column:
     return F.floor(F.col(order_id) / F.lit(ORDER_BUCKET_WIDTH)).cast("bigint")
 
 
-def line_bucket(feed_file) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(feed_file)), F.lit(LINE_BUCKETS)).cast("int")
-
+def arrival_day() -> F.Column:
+    return F.to_date("received_at")
 
-def batch_buckets(landed: DataFrame) -> tuple[list[int], list[int] | None]:
-    """Line buckets and order-id buckets a batch touches, in one small job.
 
-    The order buckets come back only when there are at most ``PRUNE_LIST_LIMIT``.
-    """
-    row = landed.agg(
-        F.collect_set(line_bucket("feed_file")).alias("lines"),
-        F.slice(F.array_sort(F.collect_set(order_bucket("order_id"))), 1, PRUNE_LIST_LIMIT + 1).alias("orders"),
-    ).first()
-    orders = list(row["orders"] or [])
-    return list(row["lines"] or []), (orders if len(orders) <= PRUNE_LIST_LIMIT else None)
+def touched_parts(landed: DataFrame) -> tuple[list, list]:
+    """Arrival days and order-id ranges that a batch touches: one value a day, and one for a million running ids."""
+    row = landed.agg(F.collect_set(arrival_day()).alias("days"), F.collect_set(order_bucket("order_id")).alias("ranges")).first()
+    return row["days"], row["ranges"]
 
 
-def decided_lines(warehouse: Warehouse, line_buckets: list[int], other_than: str) -> DataFrame:
-    """(feed_file, line_no) decided by another batch in the given line buckets."""
-    index = warehouse.table(LINE_INDEX).where((F.col("batch") != other_than) & F.col("line_bucket").isin(line_buckets))
+def decided_lines(warehouse: Warehouse, days: list, other_than: str) -> DataFrame:
+    """(feed_file, line_no) that another batch decided, among the lines that arrived on the given days."""
+    index = warehouse.table(LINE_INDEX).where((F.col("batch") != other_than) & F.col("arrival_day").isin(days))
     return index.select(*LINE_KEY)
 
 
-def stored_order_ids(
-    warehouse: Warehouse, lines: DataFrame, order_buckets: list[int] | None, other_than: str
-) -> DataFrame:
-    """Order ids stored by another batch or replay, read only from the batch's buckets.
-
-    With the bucket list (bounded) the filter prunes partitions; without it, the index
-    is semi-joined with the batch's buckets.
-    """
-    index = warehouse.table(ORDER_INDEX).where(F.col("batch") != other_than)
-    if order_buckets is not None:
-        index = index.where(F.col("order_bucket").isin(order_buckets))
-    else:
-        wanted = lines.select(order_bucket("order_id").alias("order_bucket")).distinct()
-        index = index.join(wanted, "order_bucket", "left_semi")
+def stored_order_ids(warehouse: Warehouse, ranges: list, other_than: str) -> DataFrame:
+    """Order ids of the given ranges that another batch or a replay stored."""
+    index = warehouse.table(ORDER_INDEX).where((F.col("batch") != other_than) & F.col("order_bucket").isin(ranges))
     return index.select("order_id")
 
 
@@ -261,11 +240,11 @@ def decide_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> DataFram
     """Every new line of the batch with its decision: enriched columns and a NULL
     ``reason`` when stored, the reason otherwise. Lineage-cut and materialized once."""
     landed = batch.distinct()
-    line_buckets, order_buckets = batch_buckets(landed)
-    fresh = landed.join(decided_lines(warehouse, line_buckets, label), LINE_KEY, "left_anti")
+    days, ranges = touched_parts(landed)
+    fresh = landed.join(decided_lines(warehouse, days, label), LINE_KEY, "left_anti")
     lines = parse_transaction_lines(fresh)
     products = warehouse.table("products")
-    stored, rejects = decide(lines, products, stored_order_ids(warehouse, lines, order_buckets, label))
+    stored, rejects = decide(lines, products, stored_order_ids(warehouse, ranges, label))
     fact = enrich_rows(
         stored,
         products,
@@ -296,7 +275,7 @@ def process_batch(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     write_batch(warehouse, FACT, fact, label)
     write_batch(warehouse, REJECTS, rejects, label)
     write_order_index(warehouse, fact, label)
-    write_batch(warehouse, LINE_INDEX, decided.select(*LINE_KEY, line_bucket("feed_file").alias("line_bucket")), label)
+    write_batch(warehouse, LINE_INDEX, decided.select(*LINE_KEY, arrival_day().alias("arrival_day")), label)
     counters = decided.select(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("reason").isNull()).alias("joined"),
