@@ -8,7 +8,8 @@ repetitive text costs one entry for each phrase, however often it occurs. Only p
 share a trigger and bytes beside it with a different phrase are still undecided. Each of their
 strings of ``length`` bytes is hashed, and sorting brings equal hashes together; the smallest
 document with a hash keeps the string. No suffix array is built, as only equality over
-``length`` bytes matters. The sorting is done in hash ranges, one for each task.
+``length`` bytes matters. The sorting is done in hash ranges, one for each task; their number
+follows the size of the corpus.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -85,6 +87,11 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
+def readable(kept: pd.Series) -> pd.Series:
+    """Remaining bytes as text, without the characters that were cut in half."""
+    return kept.map(lambda b: None if b is None else bytes(b).decode(errors="ignore"))
+
+
 def phrases(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...]:
     """``(trigger, phrase, near, start, count)``: hashes of each phrase's trigger and bytes, and
     the ``count`` windows of ``length`` bytes from ``start`` on that belong to it.
@@ -124,12 +131,16 @@ def _values(planes: bytes, kind: str) -> np.ndarray:
 def _in_order(key: np.ndarray, value: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorting order by (key, value, doc), and in it whether a row's document comes after the
     first with the same key and value."""
-    order = np.lexsort((doc, value, key))
-    k, v, d = key[order], value[order], doc[order]
-    new = np.ones(len(k), dtype=bool)
-    new[1:] = (k[1:] != k[:-1]) | (v[1:] != v[:-1])
-    first = np.maximum.accumulate(np.where(new, np.arange(len(k)), 0))
-    return order, d > d[first]
+    order = np.lexsort((doc, value, key)).astype(np.int32)
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = False
+    for column in (key, value):
+        ordered = column[order]
+        new[1:] |= ordered[1:] != ordered[:-1]
+    del ordered
+    d = doc[order]
+    starts = np.flatnonzero(new)
+    return order, d > np.repeat(d[starts], np.diff(starts, append=len(d)))
 
 
 def _differ(key: np.ndarray, side: np.ndarray, value: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -156,6 +167,7 @@ def _dictionary(parts: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
     Windows of later documents of the batch are decided here; they travel as rows without keys.
     """
     key, value, near, doc, at, count = (np.concatenate(x) for x in zip(*parts))
+    parts.clear()
     order, later = _in_order(key, value, doc)
     seen, kept = order[later], order[~later]
     rows = []
@@ -199,10 +211,10 @@ def _first_documents(rows: DataFrame, buckets: int) -> DataFrame:
             some = np.flatnonzero(told[i : i + (1 << 20)]) + i
             yield _decided(doc[some], at[order[some]], count[order[some]], undecided[some])
 
-    return rows.repartition(buckets, "bucket").mapInArrow(run, "doc_id long, code long")
+    return rows.repartitionById(buckets, F.col("bucket")).mapInArrow(run, "doc_id long, code long")
 
 
-def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 50, range_bytes: int = 8 << 20) -> DataFrame:
     """Remove what an earlier document has from every text of ``docs(doc_id, text)``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a document
@@ -211,11 +223,13 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     bytes. A null text is empty. Rows without a ``doc_id`` are left out; rows that repeat a
     ``doc_id`` count as copies of one document and share its removed spans. Other columns
     are ignored.
+
+    A task sorts the phrases of about ``range_bytes`` of text at a time. A corpus of many terabytes
+    wants larger ranges, and executors with the memory for them, to keep their number in the thousands.
     """
-    spark = docs.sparkSession
-    shared_folder(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_folder(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    buckets = max(1, -(-(texts.agg(F.sum(F.length("text"))).first()[0] or 0) // range_bytes))
     packed = "bucket int, key binary, value binary, near binary, doc binary, at binary, count binary"
 
     def send(parse):
