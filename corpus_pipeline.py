@@ -1,7 +1,9 @@
 """Clean a document corpus and pack it into training sequences.
 
 The stages drop toxic documents, keep one document of every group of near copies, cut out
-passages that earlier documents have, replace personal data, and pack what is left.
+passages that earlier documents have, replace personal data, and pack what is left. Documents
+without an id pass through the stages that compare documents. Rows that share an id count as one
+document there: they stay or go together, and the passages cut from one are cut from all.
 """
 
 from __future__ import annotations
@@ -26,17 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of linked fingerprints."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    """Keep the document with the smallest id of every group of linked fingerprints, and all without an id."""
+    others = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes and more that earlier documents have; characters cut in half go too."""
     rest = passages.repeated_passages(docs).where("n_removed > 0")
-    text = F.replace(F.expr("make_valid_utf8(cast(kept as string))"), F.lit("�"), F.lit(""))
-    changed = rest.select("doc_id", text.alias("rest")).dropDuplicates(["doc_id"])
+    readable = F.pandas_udf(passages.readable, "string")
+    changed = rest.select("doc_id", readable("kept").alias("rest")).dropDuplicates(["doc_id"])
     text = F.coalesce("rest", "text")
     return docs.join(changed, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 

@@ -109,6 +109,16 @@ def test_borrowed_tables_take_no_rows(spark, root):
     assert (lender.table("stores").count(), borrower.table("stores").count()) == (2, 1)
 
 
+def test_a_load_with_rows_appended_is_not_opened_again(spark, root):
+    warehouse = small(spark, root, "grown", "feeds")
+    warehouse.write("notes", spark.range(2))
+    warehouse.append("notes", spark.range(1))
+    assert Warehouse.stored(spark, root, "grown", "feeds").table("notes").count() == 3
+    warehouse = small(spark, root, "grown", "feeds")
+    warehouse.append("notes", spark.range(1))
+    assert Warehouse.stored(spark, root, "grown", "feeds") is None
+
+
 def test_fingerprints_tell_rows_not_their_order(spark, feeds):
     same = Feeds(feeds.customers.orderBy("customer_name"), feeds.products, feeds.transactions.repartition(3))
     twice = Feeds(feeds.customers.union(feeds.customers), feeds.products, feeds.transactions)

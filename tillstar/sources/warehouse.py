@@ -27,6 +27,8 @@ MARK = "number bigint, source string, tables map<string,string>"
 
 # Databases that this process created, each with the folders of its tables.
 _CREATED: dict[str, dict[str, str]] = {}
+# Folders of the tables that make up the finished load in force, by database.
+_MARKED: dict[str, set[str]] = {}
 # All table folders that this process made, by warehouse folder.
 _FOLDERS: dict[str, list[str]] = {}
 
@@ -106,6 +108,7 @@ class Warehouse:
     def mark(self, source: str) -> None:
         """Record that the tables as they are now hold a whole load of ``source``; an empty one is none."""
         row = Row(time.time_ns(), source, dict(_CREATED[self.database]))
+        _MARKED[self.database] = set(_CREATED[self.database].values()) if source else set()
         self.spark.createDataFrame([row], MARK).coalesce(1).write.mode("append").parquet(f"{self.folder}/marks")
 
     @classmethod
@@ -120,6 +123,7 @@ class Warehouse:
             return None
         if last is None or not source or last["source"] != source:
             return None
+        _MARKED[database] = set(last["tables"].values())
         if _CREATED.get(database) != last["tables"] or not warehouse.exists():
             warehouse._renew()
             for table, folder in last["tables"].items():
@@ -193,9 +197,15 @@ class Warehouse:
         return self.write(table, df)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
-        """Append rows to an existing table, matching columns by name and keeping its schema."""
-        if _CREATED.get(self.database, {}).get(table) not in _FOLDERS.get(self.folder, []):
+        """Append rows to an existing table, matching columns by name and keeping its schema.
+
+        A finished load that gets more rows is no longer what its feeds give, so its mark is withdrawn.
+        """
+        folder = _CREATED.get(self.database, {}).get(table)
+        if folder not in _FOLDERS.get(self.folder, []):
             raise ValueError(f"{self.name(table)} belongs to another warehouse or an earlier load: write it anew first")
+        if folder in _MARKED.get(self.database, ()):
+            self.mark("")
         target = self.table(table)
         df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns]).write.insertInto(
             self.name(table)
