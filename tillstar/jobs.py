@@ -14,7 +14,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.operators import affinity, customers, forecast, reconciliation, reports
 from tillstar.operators.enrichment import (
