@@ -64,7 +64,6 @@ def test_packed_ids_are_the_tokenizers_and_leave_no_gaps(docs):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     rows = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken")).collect()
     for d, text in enumerate(TEXTS):
         own = sorted((r.start, bytes(r.ids)) for r in rows if r.doc_id == d)
@@ -78,6 +77,17 @@ def test_packed_ids_are_the_tokenizers_and_leave_no_gaps(docs):
         assert at <= 2048
 
 
+def test_end_marks_and_long_blanks_have_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    encoder = packing.Encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    blanks = " " * 30_000
+    texts = ["a<|endoftext|> b<|endoftext|>", f"a{blanks}b", f"{blanks}\nb", blanks, f"a.{blanks}<|endoftext|>{blanks}\u00a0<|endo", "\n" * 20_000 + "\x1c" + blanks + "\x1c", f"x{' ' * 2_000_000}y"]
+    for text in texts:
+        assert encoder.ids(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_piece_encoding_in_chunks_is_optimal_and_reversible(docs):
     file = tokenizer_file("piece_bpe_32k.model")
     model = pieces.load_model(file)

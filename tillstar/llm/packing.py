@@ -9,6 +9,7 @@ whole sequences, then, where a remainder would leave a gap, at the size of its c
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +21,32 @@ from pyspark.sql import functions as F
 
 # How a byte-level BPE of this family splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_MARK = "<|endoftext|>"
+# Unicode white space. The last blank before other text belongs to what follows.
+BLANK = r"[^\S\x1c-\x1f]"
+LONG_BLANKS = re.compile(rf"(?<!{BLANK}){BLANK}{{10000,}}(?={BLANK}|{re.escape(END_MARK)}|\Z)")
 FIELDS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
-def load_encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a rank file (``base64-token rank`` lines), without special tokens."""
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+class Encoder:
+    """The byte-level BPE of a rank file (``base64-token rank`` lines); the end mark has the id after the last rank.
+
+    A very long run of blanks overflows the splitting pattern's stack, so it is encoded on its own, as the
+    single piece that the pattern makes of it.
+    """
+
+    def __init__(self, ranks_file: str):
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.text = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            parts += [self.text.encode_to_numpy(text[at : run.start()], allowed_special="all"), self.blanks.encode_to_numpy(run[0])]
+            at = run.end()
+        return np.concatenate([*parts, self.text.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 def cut(tokens: int, capacity: int, gap: int) -> list[int]:
@@ -96,13 +115,13 @@ def pack_documents(docs: DataFrame, ranks_file: str, end_id: int = 1, capacity:
     Each document's ids are followed by ``end_id``. Returns one row per piece: ``doc_id``,
     ``start`` (ids of the document before it), ``length``, ``ids`` (little-endian unsigned
     32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence. A null text is
-    empty and gives the single id ``end_id``; rows with a null or repeated ``doc_id`` are
+    empty and gives the single id ``end_id``; the text of the end mark is its one id; rows with a null or repeated ``doc_id`` are
     packed as rows of their own; other columns are ignored. ``ranks_file`` must be readable
     on every worker.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_file)
+        encoder = Encoder(ranks_file)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -113,7 +132,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, end_id: int = 1, capacity:
         ready: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(*batch.columns):
-                tokens = encoding.encode_to_numpy(text.as_py() or "").astype("<u4").tobytes() + end
+                tokens = encoder.ids(text.as_py() or "").astype("<u4").tobytes() + end
                 total, start = len(tokens) // 4, 0
                 for length in cut(total, capacity, gap):
                     ready += packer.add(doc_id.as_py(), start, tokens[4 * start : 4 * (start + length)], total)
