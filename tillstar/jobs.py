@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import affinity, customers, forecast, reconciliation, reports
+from tillstar.operators import affinity, customers, forecast, reconciliation, reports, restatements, segments
 from tillstar.operators.enrichment import (
     enrich_transactions as _enrich,
     enrichment_summary as _summary,
@@ -23,7 +23,7 @@ from tillstar.operators.enrichment import (
     with_placeholders,
 )
 from tillstar.operators.facts import build_sales_fact as _narrow_fact
-from tillstar.plans import batch_load
+from tillstar.plans import batch_load, corrections, release
 from tillstar.plans.enrichment_batch import sales_enrichment_batch as _enrichment_batch
 from tillstar.plans.script import run_script
 from tillstar.session import apply_recommended_conf, shared_folder
@@ -293,6 +293,26 @@ def load_quarantine_cascade(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reconciliation.quarantine_cascade(wh.table("quarantine"), built.products, wh.table("screened_transactions"))
 
 
+def quarantine_release(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The sales fact after conflicting master records were merged and their sales brought back."""
+    _, built = _staged_star(spark, feeds_dir)
+    wh = copy_of_star(spark, feeds_dir, "release")
+    # The fact gets more rows, so it needs files of its own.
+    wh.write("sales", wh.table("sales"))
+    return release.release_quarantine(wh, built)
+
+
+def revenue_restatements(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How each month's revenue changed from one month's report to the next."""
+    lines, products, _, _, kept_customers = _lines_and_dims(spark, feeds_dir)
+    return restatements.revenue_restatements(corrections.valid_versions(lines, kept_customers, products))
+
+
+def customer_segments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers in up to five segments by recency, frequency and revenue."""
+    return segments.customer_segments(loaded_star(spark, feeds_dir).table("sales"))
+
+
 # -- enrichment -------------------------------------------------------------------------------
 def _lines_and_dims(spark: SparkSession, feeds_dir: str):
     wh = loaded_star(spark, feeds_dir)

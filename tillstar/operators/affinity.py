@@ -41,15 +41,15 @@ def pair_frequencies(counts: DataFrame, products_per_block: int = PRODUCTS_PER_B
     """``frequency`` of every pair (product_a < product_b) over all customers."""
     products = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
     sized = counts.withColumn("k", F.ceil(products / F.lit(products_per_block)).cast("int"))
-    blocked = sized.withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("k")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("k") - 1))
+    own = sized.withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("k")).cast("int"))
+    # Two blocks meet once, the lower one on the left.
+    left = own.select("customer_id", F.col("own").alias("low"), F.explode(F.sequence("own", F.col("k") - 1)).alias("high"), F.col("product_id").alias("left_id"), F.col("n").alias("n_a"))
+    right = own.select("customer_id", F.explode(F.sequence(F.lit(0), "own")).alias("low"), F.col("own").alias("high"), F.col("product_id").alias("right_id"), F.col("n").alias("n_b"))
+    pairs = (
+        left.join(right, ["customer_id", "low", "high"])
+        .where((F.col("low") < F.col("high")) | (F.col("left_id") < F.col("right_id")))
+        .withColumns({"product_a": F.least("left_id", "right_id"), "product_b": F.greatest("left_id", "right_id")})
     )
-    keys = ["customer_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    left = blocked.select(*keys, F.col("own").alias("own_a"), F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
-    right = blocked.select(*keys, F.col("own").alias("own_b"), F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
-    # Two products of the same block meet under that block's own key only.
-    once = (F.col("own_a") != F.col("own_b")) | (F.col("low") == F.col("high"))
-    pairs = left.join(right, ["customer_id", "low", "high"]).where((F.col("product_a") < F.col("product_b")) & once)
     return pairs.groupBy("product_a", "product_b").agg(
         F.sum(F.col("n_a") * F.col("n_b")).cast("bigint").alias("frequency")
     )
@@ -59,3 +59,14 @@ def product_affinity(sales: DataFrame, products: DataFrame, n: int = 5) -> DataF
     """Top ``n`` product pairs by frequency; ties go to the lower product_a, then product_b."""
     freq = pair_frequencies(customer_product_counts(sales, products))
     return freq.orderBy(F.desc("frequency"), "product_a", "product_b").limit(n)
+
+
+def product_affinity_with_total(sales: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
+    """``product_affinity`` with ``all_pairs``, the frequencies of all pairs added up.
+
+    The total shows whether any pair was lost or counted twice: for each customer it is half of the squared
+    number of sales less the squares of each product's. The frequencies are stored once for both results.
+    """
+    freq = pair_frequencies(customer_product_counts(sales, products)).checkpoint()
+    total = freq.agg(F.sum("frequency").alias("all_pairs"))
+    return freq.orderBy(F.desc("frequency"), "product_a", "product_b").limit(n).join(F.broadcast(total)).orderBy(F.desc("frequency"), "product_a", "product_b")
