@@ -88,18 +88,18 @@ def test_end_marks_and_long_blanks_have_the_tokenizers_ids():
         assert encoder.ids(text).tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
-def test_piece_encoding_in_chunks_is_optimal_and_reversible(docs):
+def test_piece_encoding_in_chunks_gives_the_librarys_ids(spark):
     file = tokenizer_file("piece_bpe_32k.model")
     model = pieces.load_model(file)
-    marked = pieces.SPACE + PROSE[0].replace(" ", pieces.SPACE)
-    best = model.solve(marked, 0, len(marked))[0][-1]
-    parts = [(marked[i : i + 40 + model.reach - 1], min(40, len(marked) - i)) for i in range(0, len(marked), 40)]
-    total = model.transfer(*parts[0])
-    for part in parts[1:]:
-        total = pieces.combine(total, model.transfer(*part))
-    assert total[0, 0] == best == model.encode(marked)[0]
-    decoded = pieces.with_decoded(pieces.encode_documents(docs, file, chunk=64), file).collect()
-    assert {r.doc_id: r.text for r in decoded} == {i: t or "" for i, t in enumerate(TEXTS)}
+    # Made-up texts with many equally good splits, and without blanks.
+    texts = [*TEXTS, "a" * 333, " " * 200 + "x", "ab" * 150, "".join(PROSE[0].split()) * 3, "\u6f22\u5b57\x00\U0001f600" * 60, ("ha" * 30 + "   ") * 9, "x\n" * 99]
+    library = {i: model.library.encode(pieces.SPACE + t.replace(" ", pieces.SPACE)) if t else [] for i, t in enumerate(texts)}
+    for chunk in (40, 64, 101, 32_768):
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        encoded = pieces.encode_documents(rows, file, chunk)
+        got = {r.doc_id: r for r in pieces.with_decoded(encoded, file).collect()}
+        assert {i: r.ids for i, r in got.items()} == library
+        assert {i: r.text for i, r in got.items()} == {i: t or "" for i, t in enumerate(texts)}
 
 
 def test_quality_counts_and_verdicts(docs):

@@ -10,8 +10,10 @@ follow, and every chunk then finds its own pieces between its two states.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from math import log
 
 import numpy as np
@@ -21,27 +23,54 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 NEVER = -(2**60)
+UNIT = 16
 
 
 class PieceModel:
-    """The pieces of a model file with integer scores, so that sums do not depend on order.
+    """The pieces of a model file, scored for the library's encoder and for the scan alike.
 
     A file of merge ranks has no probabilities; a piece of rank r then counts as the log of
-    1 / (r + 1), as word frequencies fall. Characters without a piece are spelled in bytes.
+    1 / (r + 1), as word frequencies fall. Scores are whole sixteenths, so the library's sums
+    are exact up to about 40,000 characters. A character without a piece is spelled in bytes.
+    Of equally good splits the one with the longest last piece is taken, then the one with the
+    longest piece before it, and so on, as the library does.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=path)
-        self.names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        normal = [i for i in range(len(self.names)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.bytes = {int(self.names[i][1:-1], 16): i for i in range(len(self.names)) if model.is_byte(i)}
-        self.values = {i: b for b, i in self.bytes.items()}
-        self.scores = {self.names[i]: (-round(1e6 * log(1 + min(-model.get_score(i), len(self.names)))) - 1_000_000, i) for i in normal}
-        self.spelled = -round(1e6 * log(1 + len(self.names))) - 2_000_000
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+        with open(path, "rb") as file:
+            model = ModelProto.FromString(file.read())
+        kind = ModelProto.SentencePiece
+        self.names = [p.piece for p in model.pieces]
+        self.values = {i: int(p.piece[1:-1], 16) for i, p in enumerate(model.pieces) if p.type == kind.BYTE}
+        self.scores = {}
+        for i, p in enumerate(model.pieces):
+            if p.type == kind.NORMAL:
+                score = -round(UNIT * (1 + log(1 + min(-p.score, len(self.names)))))
+                self.scores[p.piece], p.score = (score, i), score / UNIT
+        self.bytes = {b: i for i, b in self.values.items()}
+        # The library takes an unknown character for ten less than the worst piece.
+        self.spelled = min(self.scores.values())[0] - 10 * UNIT
         self.reach = max(map(len, self.scores))
-        self.remembered, self.words = remembered, {}
+        model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+        model.normalizer_spec.add_dummy_prefix = False
+        self.library = SentencePieceProcessor(model_proto=model.SerializeToString())
+        self.weights = np.zeros(len(self.names), dtype=np.int64)
+        for score, i in self.scores.values():
+            self.weights[i] = score
+        # A spelled character counts once, at its first byte.
+        self.weights[[i for i, b in self.values.items() if b >> 6 != 2]] = self.spelled
+
+    def encode(self, marked: str) -> list[int]:
+        """Ids of a text with marked spaces."""
+        return self.library.encode(marked)
+
+    def decode(self, ids: list[int]) -> str:
+        """The text that ``ids`` stand for, without the mark that encoding puts in front."""
+        spelled = b"".join(bytes([self.values[i]]) if i in self.values else self.names[i].encode() for i in ids)
+        return spelled.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
     def solve(self, text: str, start: int, stop: int) -> tuple[list[int], list[int]]:
         """Best score of a cut at every position, and where the piece before it begins, over
@@ -54,9 +83,9 @@ class PieceModel:
             for j in range(i + 1, min(i + self.reach, len(text)) + 1):
                 found = scores.get(text[i:j])
                 if found is None:
-                    if j > i + 1 or text[i] in scores:
+                    if j > i + 1:
                         continue
-                    found = (self.spelled * len(text[i].encode()), -1)
+                    found = (self.spelled, -1)
                 if here + found[0] > best[j]:
                     best[j], back[j] = here + found[0], i
         return best, back
@@ -64,58 +93,43 @@ class PieceModel:
     def trace(self, text: str, back: list[int], stop: int) -> list[int]:
         """Ids of the pieces that lead to the cut at ``stop``."""
         ids = []
-        while back[stop] >= 0:
-            piece = text[back[stop] : stop]
-            ids += [self.scores[piece][1]] if piece in self.scores else [self.bytes[b] for b in reversed(piece.encode())]
-            stop = back[stop]
-        return ids[::-1]
-
-    def word(self, word: str) -> tuple[int, list[int]]:
-        """Score and ids of a text in which no cut is certain."""
-        if word not in self.words:
-            if len(self.words) >= self.remembered:
-                self.words.clear()
-            best, back = self.solve(word, 0, len(word))
-            self.words[word] = best[-1], self.trace(word, back, len(word))
-        return self.words[word]
-
-    def encode(self, marked: str) -> tuple[int, list[int]]:
-        """Score and ids of a text with marked spaces. Pieces have marks only in front, so
-        each word is solved by itself."""
-        score, ids = 0, []
-        for word in split_words(marked):
-            s, found = self.word(word)
-            score += s
-            ids += found
-        return score, ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` stand for, without the mark that encoding puts in front."""
-        spelled = b"".join(bytes([self.values[i]]) if i in self.values else self.names[i].encode() for i in ids)
-        return spelled.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        for start, stop in pairwise(reversed(cuts(back, stop))):
+            piece = text[start:stop]
+            ids += [self.scores[piece][1]] if piece in self.scores else [self.bytes[b] for b in piece.encode()]
+        return ids
 
     def borders(self, chunk: str, size: int) -> tuple[int, int]:
-        """The first and last certain cut of a chunk that all its border states share."""
+        """The first and last certain cut of a chunk that all its border states share: pieces
+        have space marks only in front."""
         first = next((i for i in range(self.reach, size + 1) if i < len(chunk) and chunk[i] == SPACE != chunk[i - 1]), -1)
         last = next((i for i in range(min(size, len(chunk) - 1), first - 1, -1) if chunk[i] == SPACE != chunk[i - 1]), -1) if first > 0 else -1
         return first, last
 
     def transfer(self, chunk: str, size: int) -> np.ndarray:
-        """Best scores between the states at both borders. ``chunk`` runs on past its
-        ``size`` by what a last piece may need."""
-        matrix = np.full((self.reach, self.reach), NEVER, dtype=np.int64)
+        """Two matrices over the states at both borders: the best scores, and for every last
+        state the order in which equally good first states are preferred. ``chunk`` runs on
+        past its ``size`` by what a last piece may need."""
+        scores, order = np.full((2, self.reach, self.reach), NEVER, dtype=np.int64)
         first, last = self.borders(chunk, size)
-        if first < 0:
-            for s in range(min(self.reach, size + 1)):
-                ends = self.solve(chunk, s, size)[0][size : size + self.reach]
-                matrix[s, : len(ends)] = ends
-            return matrix
-        head = np.array([self.solve(chunk[:first], s, first)[0][first] for s in range(self.reach)])
-        tail = self.solve(chunk[last:], 0, size - last)[0][size - last :][: self.reach]
-        middle = self.encode(chunk[first:last])[0]
-        sums = head[:, None] + middle + np.array(tail)[None]
-        matrix[:, : len(tail)] = np.where((head[:, None] == NEVER) | (np.array(tail)[None] == NEVER), NEVER, sums)
-        return matrix
+        end = first if first > 0 else size
+        paths: list[list] = [[] for _ in range(1 if first > 0 else self.reach)]
+        for s in range(min(self.reach, end + 1)):
+            best, back = self.solve(chunk[:first] if first > 0 else chunk, s, end)
+            for e, found in enumerate(paths):
+                if end + e < len(best) and best[end + e] > NEVER:
+                    found.append((cuts(back, end + e), s, best[end + e]))
+        for e, found in enumerate(paths):
+            for rank, (_, s, score) in enumerate(sorted(found)):
+                scores[s, e], order[s, e] = score, rank
+        if first > 0:
+            tail = np.full(self.reach, NEVER, dtype=np.int64)
+            ends = self.solve(chunk[last:], 0, size - last)[0][size - last :][: self.reach]
+            tail[: len(ends)] = ends
+            middle = int(self.weights[self.encode(chunk[first:last])].sum()) if last > first else 0
+            head = scores[:, :1]
+            scores = np.where((head == NEVER) | (tail == NEVER), NEVER, head + middle + tail)
+            order = np.repeat(order[:, :1], self.reach, axis=1)
+        return np.stack([scores, order])
 
     def between(self, chunk: str, size: int, entry: int, leave: int) -> list[int]:
         """Ids of the chunk's best split between two border states."""
@@ -124,49 +138,47 @@ class PieceModel:
             return self.trace(chunk, self.solve(chunk, entry, size)[1], size + leave)
         head = self.trace(chunk, self.solve(chunk[:first], entry, first)[1], first)
         tail = self.trace(chunk[last:], self.solve(chunk[last:], 0, size - last)[1], size - last + leave)
-        return head + self.encode(chunk[first:last])[1] + tail
+        return head + (self.encode(chunk[first:last]) if last > first else []) + tail
 
 
-def split_words(marked: str) -> list[str]:
-    """Cut before every space mark that follows another character."""
-    parts = marked.split(SPACE)
-    if "" not in parts[1:]:
-        return [w for w in [parts[0], *[SPACE + p for p in parts[1:]]] if w]
-    words, marks = [parts[0]] if parts[0] else [], ""
-    for part in parts[1:]:
-        marks += SPACE
-        if part:
-            words.append(marks + part)
-            marks = ""
-    return words + [marks] * bool(marks)
+def cuts(back: list[int], stop: int) -> array:
+    """The cuts that lead to ``stop``, last one first. The preferred of two equally good splits
+    is the lesser one: where one ends, its next cut lies before the border."""
+    found = array("i", [stop])
+    while (stop := back[stop]) >= 0:
+        found.append(stop)
+    return found
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The (max, +) product of two transfer matrices."""
+    """The (max, +) product of two matrices of best scores."""
     return np.maximum((left[:, :, None] + right[None]).max(1), NEVER)
 
 
 def border_states(matrices: list[np.ndarray]) -> list[int]:
     """The best state at every border of a text, which begins and ends at a cut (state 0)."""
-    after = [matrices[-1][:, :1]]
-    for matrix in reversed(matrices[:-1]):
-        after.append(combine(matrix, after[-1]))
+    before = [np.where(np.arange(len(matrices[0][0])) == 0, 0, NEVER)[None]]
+    for scores, _ in matrices[:-1]:
+        before.append(combine(before[-1], scores))
     states = [0]
-    for matrix, rest in zip(matrices, [*after[-2::-1], None]):
-        states.append(0 if rest is None else int(np.argmax(matrix[states[-1]] + rest[:, 0])))
-    return states
+    for reached, (scores, order) in zip(reversed(before), reversed(matrices)):
+        total = reached[0] + scores[:, states[-1]]
+        best = np.flatnonzero(total == total.max())
+        states.append(int(best[order[best, states[-1]].argmin()]))
+    return states[::-1]
 
 
 @cache
 def load_model(path: str) -> PieceModel:
-    """One model, with its remembered words, for each worker process."""
+    """One model for each worker process."""
     return PieceModel(path)
 
 
 def encode_documents(docs: DataFrame, model_file: str, chunk: int = 32_768) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``.
 
-    Texts of more than ``chunk`` characters are solved in chunks by different tasks. A null
+    Texts of more than ``chunk`` characters (at most 40,000) are solved in chunks by different tasks; the
+    ids are the same for every ``chunk``. A null
     or empty text has no ids; repeated rows give repeated results; other columns are ignored.
     ``model_file`` must be readable on every worker.
     """
@@ -176,7 +188,7 @@ def encode_documents(docs: DataFrame, model_file: str, chunk: int = 32_768) -> D
         for frame in frames:
             for i in range(0, len(frame), 500):
                 some = frame.iloc[i : i + 500]
-                yield pd.DataFrame({"doc_id": some["doc_id"], "ids": [model.encode(SPACE + t.replace(" ", SPACE))[1] if t else [] for t in some["text"]]})
+                yield pd.DataFrame({"doc_id": some["doc_id"], "ids": [model.encode(SPACE + t.replace(" ", SPACE)) if t else [] for t in some["text"]]})
 
     def matrices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = load_model(model_file)
@@ -187,7 +199,7 @@ def encode_documents(docs: DataFrame, model_file: str, chunk: int = 32_768) -> D
     def states(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reach = load_model(model_file).reach
         for frame in frames:
-            frame["states"] = [border_states([np.asarray(m["matrix"]).reshape(reach, reach) for m in row]) for row in frame["matrices"]]
+            frame["states"] = [border_states([np.asarray(m["matrix"]).reshape(2, reach, reach) for m in row]) for row in frame["matrices"]]
             yield frame[["doc_id", "h", "states"]]
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
