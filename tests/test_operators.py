@@ -8,6 +8,8 @@ import itertools
 from collections import Counter
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from tests.feeds import transaction_rows, write_feeds
 from tillstar import jobs
 from tillstar.operators import affinity
@@ -94,3 +96,15 @@ def test_quarantine_cascades_from_parents(spark):
     assert [(r[0], r[4], r[6]) for r in fact] == [(1, 1, D("1.00")), (4, None, D("0.00"))]
     strict = jobs.warehouse_batch_load_strict(spark, folder).collect()
     assert sorted(tuple(r) for r in strict) == quarantine
+
+
+def test_affinity_leaves_out_products_that_no_top_pair_can_have(spark):
+    # Two customers buy products 1 to 4 many times; sixty others are bought once each.
+    sold = [(c, p) for c in (1, 2) for p in (1, 2, 3, 4) for _ in range(3 * p)] + [(c, p) for p in range(5, 65) for c in (1, 2)]
+    sales = spark.createDataFrame([(i, c, p) for i, (c, p) in enumerate(sold)], "order_id bigint, customer_id bigint, product_id bigint")
+    products = sales.select("product_id").distinct()
+    every = affinity.pair_frequencies(affinity.customer_product_counts(sales, products)).orderBy(F.desc("frequency"), "product_a", "product_b")
+    for n in (1, 3, 6, 7, 2000):
+        assert affinity.product_affinity(sales, products, n).collect() == every.limit(n).collect()
+    weights = affinity.product_weights(sales, products)
+    assert {r.product_id for r in affinity.products_of_top_pairs(sales, weights, 3).collect()} == {2, 3, 4}
