@@ -8,10 +8,12 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.feeds import GOLDEN_CUSTOMERS, GOLDEN_LINES, GOLDEN_PRODUCTS, transaction_rows, write_feeds
 from tillstar.operators.reports import publish_quarterly_view
 from tillstar.plans import batch_load
+from tillstar.schema import STAGED_TRANSACTION_COLUMNS
 from tillstar.sources import warehouse as stored
 from tillstar.sources.feeds import Feeds, fingerprint, read_feeds
 from tillstar.sources.warehouse import Warehouse
@@ -125,3 +127,20 @@ def test_fingerprints_tell_rows_not_their_order(spark, feeds):
     swapped = Feeds(feeds.customers.selectExpr("customer_id", "gender AS customer_name", "customer_name AS gender"), feeds.products, feeds.transactions)
     assert fingerprint(same) == fingerprint(feeds)
     assert len({fingerprint(f) for f in (feeds, twice, swapped, fewer(feeds))}) == 4
+
+
+def test_staged_transactions_are_stored_once(spark, root, feeds):
+    warehouse = batch_load.warehouse_batch_load(spark, feeds, root, "once")
+    staged, lines = warehouse.table("staging_transactions"), warehouse.table("transaction_lines")
+    assert staged.columns == STAGED_TRANSACTION_COLUMNS
+    assert sorted(staged.inputFiles()) == sorted(lines.inputFiles())
+    assert sorted(staged.collect(), key=str) == sorted(lines.select(*staged.columns).collect(), key=str)
+    with pytest.raises(ValueError, match="shares its files"):
+        warehouse.append("staging_transactions", staged)
+
+
+def test_checks_build_the_fact_of_doubtful_products_only(spark, root, feeds):
+    unknown = feeds.transactions.withColumn("product_id", F.when(F.col("order_id") == 5, 99).otherwise(F.col("product_id")))
+    warehouse = batch_load.warehouse_batch_load(spark, Feeds(feeds.customers, feeds.products, unknown), root, "doubtful")
+    assert [r.product_id for r in warehouse.table("products_in_doubt").collect()] == [99]
+    assert [tuple(r) for r in warehouse.table("check_foreign_keys").collect()] == [("sales.product_id", 99, 1)]
