@@ -229,3 +229,13 @@ def test_lookups_read_only_the_days_and_ranges_of_the_batch(spark, warehouse):
         assert lookup.count() == 1
         scan = lookup._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(batch" in scan and ("arrival_day" in scan or "order_bucket" in scan)
+
+
+def test_a_batch_leaves_no_copy_of_its_lines(spark, warehouse):
+    wh, lines, _ = warehouse
+    sales_stream.prepare_tables(wh)
+    copies = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(copies.iterdir())
+    sales_stream.process_batch(wh, spark.createDataFrame(lines, TRANSACTION_FEED), sales_stream.stream_batch_label(0))
+    assert fact_by_order(wh)
+    assert set(copies.iterdir()) == before and not list(Path(wh.folder).glob("decided_lines*"))

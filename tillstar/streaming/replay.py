@@ -63,10 +63,14 @@ def replay_unmatched(warehouse: Warehouse, label: str | None = None) -> DataFram
     all_stored = warehouse.table(FACT).select("order_id")
     stored, _ = decide(lines, products, all_stored)
     fact = enrich_rows(
-        stored, products, warehouse.table("suppliers"), warehouse.table("stores"), warehouse.table("customers")
+        stored,
+        products,
+        warehouse.table("suppliers"),
+        warehouse.table("stores"),
+        warehouse.table("customers"),
+        carried=[*LINE_KEY, "received_at"],
     )
-    lineage = stored.select("order_id", *LINE_KEY, "received_at")
-    moved = fact.join(lineage, "order_id").select(*WIDE_SALES_COLUMNS, *LINE_KEY, "received_at").checkpoint()
+    moved = fact.checkpoint()
     write_order_index(warehouse, moved, label)
     write_batch(warehouse, FACT, moved, label)
     _complete(warehouse, moved, label)
