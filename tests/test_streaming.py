@@ -239,3 +239,16 @@ def test_a_batch_leaves_no_copy_of_its_lines(spark, warehouse):
     sales_stream.process_batch(wh, spark.createDataFrame(lines, TRANSACTION_FEED), sales_stream.stream_batch_label(0))
     assert fact_by_order(wh)
     assert set(copies.iterdir()) == before and not list(Path(wh.folder).glob("decided_lines*"))
+
+
+def test_a_batch_is_read_and_shuffled_once_for_its_decisions(spark, warehouse):
+    wh, lines, root = warehouse
+    land(spark, f"{root}/landing", lines)
+    landed = sales_stream.by_order(sales_stream.parse_transaction_lines(spark.read.parquet(f"{root}/landing")))
+    earlier = spark.createDataFrame([(6,)], "order_id long")
+    decided = sales_stream.decide(landed.repartition("_order").distinct(), wh.table("products"), earlier)
+    plan = decided._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"{root}/landing") == 1 and plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("Exchange hashpartitioning(_order") == 1
+    reasons = {(r["feed_file"], r["line_no"]): r["reason"] for r in decided.collect()}
+    assert len(reasons) == len(lines) and list(reasons.values()).count("repeated_order") == 3

@@ -27,6 +27,7 @@ from tillstar.streaming.sales_stream import (
     FACT,
     MOVED,
     QUARTERLY_DELTAS,
+    by_order,
     decide,
     open_rejects,
     prepare_tables,
@@ -61,7 +62,7 @@ def replay_unmatched(warehouse: Warehouse, label: str | None = None) -> DataFram
     )
     products = warehouse.table("products")
     all_stored = warehouse.table(FACT).select("order_id")
-    stored, _ = decide(lines, products, all_stored)
+    stored = decide(by_order(lines), products, all_stored).where(F.col("reason").isNull())
     fact = enrich_rows(
         stored,
         products,
