@@ -14,6 +14,7 @@ from tests.feeds import GOLDEN_CUSTOMERS, GOLDEN_LINES, GOLDEN_PRODUCTS, transac
 from tillstar.operators.reports import publish_quarterly_view
 from tillstar.plans import batch_load
 from tillstar.schema import STAGED_TRANSACTION_COLUMNS
+from tillstar.session import apply_recommended_conf
 from tillstar.sources import warehouse as stored
 from tillstar.sources.feeds import Feeds, fingerprint, read_feeds
 from tillstar.sources.warehouse import Warehouse
@@ -144,3 +145,13 @@ def test_checks_build_the_fact_of_doubtful_products_only(spark, root, feeds):
     warehouse = batch_load.warehouse_batch_load(spark, Feeds(feeds.customers, feeds.products, unknown), root, "doubtful")
     assert [r.product_id for r in warehouse.table("products_in_doubt").collect()] == [99]
     assert [tuple(r) for r in warehouse.table("check_foreign_keys").collect()] == [("sales.product_id", 99, 1)]
+
+
+def test_shuffle_files_go_once_a_table_is_written(spark, root):
+    apply_recommended_conf(spark)
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = manager.getAllFiles().size()
+    warehouse = Warehouse.new(spark, root, "tidy")
+    table = warehouse.write("numbers", spark.range(1000).repartition(4, "id"))
+    assert manager.getAllFiles().size() <= before
+    assert table.count() == 1000

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.session import shared_folder
+from tillstar.session import apply_recommended_conf, shared_folder
 
 TRIGGER = 20
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -228,6 +228,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, range_bytes: int = 8 <<
     wants larger ranges, and executors with the memory for them, to keep their number in the thousands.
     """
     shared_folder(docs.sparkSession)
+    # Without it, the phrases' shuffle files stay on disk beside those of the later steps.
+    apply_recommended_conf(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     buckets = max(1, -(-(texts.agg(F.sum(F.length("text"))).first()[0] or 0) // range_bytes))
     packed = "bucket int, key binary, value binary, near binary, doc binary, at binary, count binary"
