@@ -155,3 +155,9 @@ def test_shuffle_files_go_once_a_table_is_written(spark, root):
     table = warehouse.write("numbers", spark.range(1000).repartition(4, "id"))
     assert manager.getAllFiles().size() <= before
     assert table.count() == 1000
+
+
+def test_a_load_leaves_only_its_tables_on_disk(spark, root, feeds):
+    warehouse = batch_load.warehouse_batch_load(spark, feeds, root, "lean")
+    assert not list(Path(warehouse.folder).glob("distinct_transactions*"))
+    assert list(Path(warehouse.folder).glob("screened_transactions*"))
