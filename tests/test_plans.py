@@ -6,6 +6,7 @@ import pytest
 
 from tests.feeds import GOLDEN_CUSTOMERS, GOLDEN_LINES, GOLDEN_PRODUCTS, transaction_rows, write_feeds
 from tillstar import jobs
+from tillstar.session import LEAST_PARTS, apply_warehouse_conf
 
 REPORTS = [
     "top_products_by_day_type",
@@ -44,6 +45,12 @@ def test_no_cartesian_or_python(spark, golden, name):
         assert bad not in text, f"{name} plans {bad}"
 
 
+def test_large_shuffles_have_many_parts_even_in_a_session_with_few(spark):
+    apply_warehouse_conf(spark)
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < LEAST_PARTS
+    assert f", {LEAST_PARTS})" in plan_text(spark.range(10).repartition("id"))
+
+
 def test_year_filter_reaches_the_scan(spark, golden):
     df = jobs.store_quarterly_growth(spark, golden)
     df.collect()

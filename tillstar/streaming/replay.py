@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.enrichment import UNMATCHED_PRODUCT, enrich_rows
 from tillstar.schema import LINE_KEY, WIDE_SALES_COLUMNS
-from tillstar.session import apply_recommended_conf
+from tillstar.session import apply_warehouse_conf
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.sales_stream import (
     FACT,
@@ -52,7 +52,7 @@ def complete_stopped_replays(warehouse: Warehouse) -> None:
 
 def replay_unmatched(warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Move rejected lines whose product now exists into the fact; return the fact."""
-    apply_recommended_conf(warehouse.spark)
+    apply_warehouse_conf(warehouse.spark)
     prepare_tables(warehouse)
     complete_stopped_replays(warehouse)
     label = label or f"r{time.time_ns():020d}"
