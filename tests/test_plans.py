@@ -51,6 +51,11 @@ def test_large_shuffles_have_many_parts_even_in_a_session_with_few(spark):
     assert f", {LEAST_PARTS})" in plan_text(spark.range(10).repartition("id"))
 
 
+@pytest.mark.parametrize("name", ["revenue_spikes_compat", "revenue_spikes_daily"])
+def test_averages_are_not_computed_for_every_day(spark, golden, name):
+    assert "Window" not in plan_text(getattr(jobs, name)(spark, golden))
+
+
 def test_year_filter_reaches_the_scan(spark, golden):
     df = jobs.store_quarterly_growth(spark, golden)
     df.collect()
