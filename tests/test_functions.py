@@ -62,6 +62,13 @@ def test_order_date_text(spark):
     ]
 
 
+def test_sale_times_are_parsed_once_and_without_a_pattern(spark):
+    df = spark.createDataFrame([("2019-2-29 0:00:00",), ("2020-2-29 23:59:59",), ("0000-1-1 0:0:0",), ("2020-1-1 24:0:0",)], "t string")
+    parsed = df.select(parse_order_date("t").alias("at"))
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert [r[0] for r in parsed.select(F.col("at").cast("string")).collect()] == [None, "2020-02-29 23:59:59", "0000-01-01 00:00:00", None]
+
+
 def _expected_change(cur: Decimal, prev: Decimal, places: int):
     if prev == 0:
         return None
